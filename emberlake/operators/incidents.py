@@ -16,7 +16,8 @@ from emberlake.functions.text import address_key, clean_station_area, situation_
 from emberlake.operators.calendar import bounds, zero_filled
 from emberlake.sources.schema import DAY_COLUMN
 
-DAY = F.col(DAY_COLUMN)
+def _day():
+    return F.col(DAY_COLUMN)
 
 
 def _sum0(name: str, alias: str | None = None):
@@ -24,7 +25,7 @@ def _sum0(name: str, alias: str | None = None):
 
 
 def _year():
-    return F.year(DAY).cast("int").alias("year")
+    return F.year(_day()).cast("int").alias("year")
 
 
 def response_minutes(df: DataFrame) -> DataFrame:
@@ -40,7 +41,7 @@ def approx_distinct_incidents(df: DataFrame, lg_config_k: int = 12) -> DataFrame
     Each group keeps a mergeable HLL sketch (a few kilobytes whatever the group's size); its
     small-cardinality mode stores the hashed values themselves, so small groups come out exact.
     """
-    return (df.groupBy(month_start(DAY).alias("month_start"), "neighborhood_district")
+    return (df.groupBy(month_start(_day()).alias("month_start"), "neighborhood_district")
             .agg(F.hll_sketch_agg(F.col("incident_number"), lg_config_k).alias("sketch"))
             .select("month_start", "neighborhood_district",
                     F.hll_sketch_estimate("sketch").cast("bigint").alias("approx_incidents")))
@@ -65,8 +66,8 @@ def daily_count_anomalies(df: DataFrame, window_days: int = 28, threshold: float
     The series has one row per calendar day (it grows with the time span, not with the data), so
     the trailing window runs over a few thousand rows.
     """
-    counts = df.groupBy(DAY.alias("day"), F.lit(1).alias("city")).agg(F.count(F.lit(1)).alias("rows"))
-    lo, hi = bounds(df, DAY)
+    counts = df.groupBy(_day().alias("day"), F.lit(1).alias("city")).agg(F.count(F.lit(1)).alias("rows"))
+    lo, hi = bounds(df, _day())
     daily = zero_filled(counts, ["city"], "day", lo, hi)
     w = Window.partitionBy("city").orderBy("day")
     trailing = w.rowsBetween(-window_days, -1)
@@ -83,7 +84,7 @@ def daily_count_anomalies(df: DataFrame, window_days: int = 28, threshold: float
 
 def battalion_rank_monthly(df: DataFrame) -> DataFrame:
     """Battalions ranked by stored rows within each month (dense rank, highest first)."""
-    counts = df.groupBy(month_start(DAY).alias("month_start"), "battalion").agg(
+    counts = df.groupBy(month_start(_day()).alias("month_start"), "battalion").agg(
         F.count(F.lit(1)).alias("rows"))
     w = Window.partitionBy("month_start").orderBy(F.col("rows").desc())
     return counts.withColumn("rank", F.dense_rank().over(w).cast("int"))
@@ -91,7 +92,7 @@ def battalion_rank_monthly(df: DataFrame) -> DataFrame:
 
 def district_share_monthly(df: DataFrame) -> DataFrame:
     """Each neighborhood district's share of the month's stored rows."""
-    counts = df.groupBy(month_start(DAY).alias("month_start"), "neighborhood_district").agg(
+    counts = df.groupBy(month_start(_day()).alias("month_start"), "neighborhood_district").agg(
         F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(Window.partitionBy("month_start"))
     return counts.withColumn("share", F.col("rows") / total)
@@ -99,9 +100,9 @@ def district_share_monthly(df: DataFrame) -> DataFrame:
 
 def month_over_month(df: DataFrame) -> DataFrame:
     """Monthly rows per district over every month in range, with the change from the month before."""
-    counts = df.groupBy("neighborhood_district", month_start(DAY).alias("month_start")).agg(
+    counts = df.groupBy("neighborhood_district", month_start(_day()).alias("month_start")).agg(
         F.count(F.lit(1)).alias("rows"))
-    lo, hi = bounds(df, month_start(DAY))
+    lo, hi = bounds(df, month_start(_day()))
     monthly = zero_filled(counts, ["neighborhood_district"], "month_start", lo, hi,
                           step="interval 1 month")
     w = Window.partitionBy("neighborhood_district").orderBy("month_start")
@@ -113,7 +114,7 @@ def month_over_month(df: DataFrame) -> DataFrame:
 def year_over_year(df: DataFrame) -> DataFrame:
     """Yearly rows per battalion over every year in range, with the relative change."""
     counts = df.groupBy("battalion", _year()).agg(F.count(F.lit(1)).alias("rows"))
-    lo, hi = bounds(df, F.year(DAY))
+    lo, hi = bounds(df, F.year(_day()))
     yearly = zero_filled(counts, ["battalion"], "year", lo, hi)
     w = Window.partitionBy("battalion").orderBy("year")
     return (yearly.withColumn("year", F.col("year").cast("int"))
@@ -124,8 +125,8 @@ def year_over_year(df: DataFrame) -> DataFrame:
 
 def rolling_7day(df: DataFrame, days: int = 7) -> DataFrame:
     """Daily rows per district over every day in range, with a trailing calendar-day total."""
-    counts = df.groupBy("neighborhood_district", DAY.alias("day")).agg(F.count(F.lit(1)).alias("rows"))
-    lo, hi = bounds(df, DAY)
+    counts = df.groupBy("neighborhood_district", _day().alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    lo, hi = bounds(df, _day())
     daily = zero_filled(counts, ["neighborhood_district"], "day", lo, hi)
     # The grid has every calendar day, so a row frame is a calendar frame.
     w = Window.partitionBy("neighborhood_district").orderBy("day").rowsBetween(-(days - 1), 0)
@@ -148,7 +149,7 @@ def unit_hours(df: DataFrame) -> DataFrame:
     units = (F.coalesce(F.col("suppression_units"), F.lit(0)) + F.coalesce(F.col("ems_units"), F.lit(0))
              + F.coalesce(F.col("other_units"), F.lit(0))).cast("double")
     return (df.withColumn("hours", hours).where(F.col("hours") >= 0)
-            .groupBy("battalion", month_start(DAY).alias("month_start"))
+            .groupBy("battalion", month_start(_day()).alias("month_start"))
             .agg(F.count(F.lit(1)).alias("n"), F.sum(units * F.col("hours")).alias("unit_hours")))
 
 
@@ -214,7 +215,7 @@ def repeat_addresses(df: DataFrame, k: int = 20) -> DataFrame:
     keyed = df.withColumn("address_key", address_key(F.col("address"))).where(
         F.col("address_key").isNotNull())
     per_incident = keyed.groupBy("address_key", "incident_number").agg(
-        F.min(DAY).alias("lo"), F.max(DAY).alias("hi"))
+        F.min(_day()).alias("lo"), F.max(_day()).alias("hi"))
     per_place = per_incident.groupBy("address_key").agg(
         F.count("incident_number").alias("incidents"), F.min("lo").alias("first_day"),
         F.max("hi").alias("last_day"))
@@ -285,7 +286,7 @@ def multi_alarm_fires(df: DataFrame) -> DataFrame:
 def multi_exposure_incidents(df: DataFrame) -> DataFrame:
     """Incidents with at least two distinct exposures, and their first day."""
     per_exposure = (df.where(F.col("incident_number").isNotNull())
-                    .groupBy("incident_number", "exposure_number").agg(F.min(DAY).alias("d")))
+                    .groupBy("incident_number", "exposure_number").agg(F.min(_day()).alias("d")))
     return (per_exposure.groupBy("incident_number")
             .agg(F.count("exposure_number").alias("exposures"), F.min("d").alias("first_day"))
             .where(F.col("exposures") >= 2))
@@ -295,7 +296,7 @@ def station_workload(df: DataFrame) -> DataFrame:
     """Rows per cleaned station area and month, dense-ranked within the month."""
     counts = (df.withColumn("station_area", clean_station_area(F.col("station_area")))
               .where(F.col("station_area").isNotNull())
-              .groupBy(month_start(DAY).alias("month_start"), "station_area")
+              .groupBy(month_start(_day()).alias("month_start"), "station_area")
               .agg(F.count(F.lit(1)).alias("rows")))
     w = Window.partitionBy("month_start").orderBy(F.col("rows").desc())
     return counts.withColumn("rank", F.dense_rank().over(w).cast("int"))
@@ -385,7 +386,7 @@ def zipcode_summary(df: DataFrame) -> DataFrame:
 
 def situation_category_mix(df: DataFrame) -> DataFrame:
     """Monthly rows per leading digit of the situation code, with the share of the month."""
-    counts = df.groupBy(month_start(DAY).alias("month_start"),
+    counts = df.groupBy(month_start(_day()).alias("month_start"),
                         situation_category(F.col("primary_situation")).alias("category")).agg(
         F.count(F.lit(1)).alias("rows"))
     return counts.withColumn("share", F.col("rows") / F.sum("rows").over(
@@ -397,7 +398,7 @@ def incident_grain(df: DataFrame) -> DataFrame:
     alarm = wall_clock(F.col("alarm_dttm"))
     per_exposure = (df.where(F.col("incident_number").isNotNull())
                     .groupBy("incident_number", "exposure_number")
-                    .agg(F.count(F.lit(1)).alias("rows"), F.min(DAY).alias("first_day"),
+                    .agg(F.count(F.lit(1)).alias("rows"), F.min(_day()).alias("first_day"),
                          F.min(alarm).alias("first_alarm"),
                          F.sum(F.col("suppression_units").cast("bigint")).alias("suppression_units"),
                          F.sum(F.col("civilian_injuries").cast("bigint")).alias("civilian_injuries"),
