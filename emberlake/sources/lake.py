@@ -37,6 +37,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is an existing folder."""
+    fs, p = _jvm_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this run created itself."""
     fs, p = _jvm_path(spark, path)
@@ -49,17 +55,31 @@ def day_folder(root: str, day) -> str:
     return f"{root.rstrip('/')}/{DAY_COLUMN}={format_day(day)}"
 
 
+def write_parallelism(df: DataFrame) -> int:
+    """Tasks used to write a table: the session's shuffle partitions, at least its cores.
+
+    A folder-partitioned write costs per output file, not only per byte, so the count is set
+    explicitly; otherwise adaptive execution would fold a small table with thousands of day
+    folders into one task that writes every folder in turn.
+    """
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 def write_table(df: DataFrame, root: str, partition_by: Sequence[str] = DEFAULT_PARTITION_BY,
                 sort_by: Sequence[str] = DEFAULT_SORT_BY, mode: str = "overwrite",
-                overwrite: str = "dynamic") -> None:
+                overwrite: str = "dynamic", partitions: int | None = None) -> None:
     """Write ``df`` as Parquet under ``root``, split into folders by ``partition_by``.
 
     Rows are range-partitioned on the partition and sort columns, so one task writes a
-    contiguous slice of a few folders and a large folder is split across tasks. With
-    ``overwrite='dynamic'`` only the folders present in ``df`` are replaced.
+    contiguous slice of a few folders and a large folder is split across tasks (the sort keys
+    end in a row key, so even one hot district-day is split). With ``overwrite='dynamic'``
+    only the folders present in ``df`` are replaced.
     """
     keys = [c for c in list(partition_by) + list(sort_by) if c in df.columns]
-    laid_out = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else df
+    n = partitions or write_parallelism(df)
+    laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys) if keys else df
     writer = laid_out.write.mode(mode).option("partitionOverwriteMode", overwrite)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -75,15 +95,21 @@ def read_table(spark: SparkSession, root: str, schema=None) -> DataFrame:
     schema = schema or stored_schema()
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
-    return (spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
-            .option("basePath", root).parquet(root))
+    reader = spark.read.schema(schema).option("pathGlobFilter", "*.parquet")
+    if is_folder(spark, root):
+        reader = reader.option("basePath", root)
+    return reader.parquet(root)
 
 
-def stage(spark: SparkSession, df: DataFrame, folder: str,
-          partition_by: Sequence[str] = DEFAULT_PARTITION_BY) -> DataFrame:
-    """Write ``df`` to a staging folder and return the staged copy (lineage cut at the write)."""
-    write_table(df, folder, partition_by=partition_by, overwrite="static")
-    return read_table(spark, folder, df.schema)
+def stage(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` to a staging folder and return the staged copy (lineage cut at the write).
+
+    The staging table is not split into folders; its files are sorted by day, district and
+    battalion, so later day filters skip row groups by their statistics.
+    """
+    write_table(df, folder, partition_by=(), sort_by=(DAY_COLUMN,) + DEFAULT_SORT_BY,
+                overwrite="static")
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def replace_day(spark: SparkSession, df: DataFrame, root: str, day,
