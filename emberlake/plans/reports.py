@@ -243,3 +243,17 @@ def incident_grain_table(spark: SparkSession, tables_dir: str, output: str | Non
     write_table(grain, target, partition_by=["first_month"], sort_by=["incident_number"],
                 overwrite="static")
     return spark.read.schema(grain.schema).parquet(target).drop("first_month")
+
+
+def hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hot spots of incident locations from k-means run to convergence."""
+    from emberlake.operators.planning import hotspot_clusters as clusters
+
+    return clusters(stored_rows(spark, tables_dir))
+
+
+def incident_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily incident forecasts per battalion for the two weeks after the last stored day."""
+    from emberlake.operators.planning import incident_volume_forecast as forecast
+
+    return forecast(stored_rows(spark, tables_dir))

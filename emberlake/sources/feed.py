@@ -73,11 +73,17 @@ class ApiFeed:
     order_by: str = ":id"
     max_parallel: int = 8
     source_name: str = "incident_feed"
+    source_class: type | None = None
+
+    def _source(self):
+        from emberlake.sources.paged_source import PagedFeedSource
+
+        return self.source_class or PagedFeedSource
 
     def _reader(self, spark: SparkSession, day=None):
         from emberlake.sources.paged_source import register
 
-        register(spark, self.source_name)
+        register(spark, self.source_name, self._source())
         reader = (spark.read.format(self.source_name).option("endpoint", self.endpoint)
                   .option("page_size", str(self.page_size)).option("order_by", self.order_by)
                   .option("max_parallel", str(self.max_parallel)))
@@ -98,6 +104,7 @@ class ApiFeed:
         return for_day(rows, day) if day is not None else rows
 
     def expected_rows(self, spark: SparkSession, day=None) -> int | None:
-        from emberlake.sources.paged_source import HttpTransport, where_clause
+        from emberlake.sources.paged_source import where_clause
 
-        return HttpTransport(self.endpoint).count(where_clause(format_day(day) if day else None))
+        transport = self._source()({"endpoint": self.endpoint}).transport()
+        return transport.count(where_clause(format_day(day) if day else None))
