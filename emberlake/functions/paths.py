@@ -16,8 +16,8 @@ DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 def percent_decode(text: Column) -> Column:
     """Decode %XX escapes once as UTF-8; '+' stays '+' and a stray '%' stays as it is."""
     protected = F.regexp_replace(text, r"%(?![0-9A-Fa-f]{2})", "%25")
-    protected = F.regexp_replace(protected, r"\+", "%2B")
-    return F.try_url_decode(protected)
+    protected = F.replace(protected, F.lit("+"), F.lit("%2B"))
+    return F.when(F.instr(text, "%") > 0, F.try_url_decode(protected)).otherwise(text)
 
 
 def partition_value(text: Column) -> Column:
@@ -26,27 +26,42 @@ def partition_value(text: Column) -> Column:
 
 
 def path_entries(path: Column) -> Column:
-    """``array<struct<name, raw>>`` of the path's ``name=value`` segments, last one per name."""
+    """``array<struct<name, raw>>`` of the path's ``name=value`` segments, in path order."""
     segments = F.filter(F.split(path, "/"), lambda s: F.instr(s, "=") > 0)
-    entries = F.transform(
+    return F.transform(
         segments,
         lambda s: F.struct(
             F.substring_index(s, "=", 1).alias("name"),
             F.substring(s, F.instr(s, "=") + 1, F.length(s)).alias("raw"),
         ),
     )
-    names = F.transform(entries, lambda e: e.getField("name"))
-    # An entry survives when it is the last one carrying its name.
-    return F.filter(
-        entries,
-        lambda e, i: i == F.size(names) - F.array_position(F.reverse(names), e.getField("name")),
-    )
 
 
 def path_values(path: Column) -> Column:
-    """``map<string,string>`` from partition names to decoded values (null for the marker)."""
-    entries = path_entries(path)
-    return F.map_from_arrays(
-        F.transform(entries, lambda e: e.getField("name")),
-        F.transform(entries, lambda e: partition_value(e.getField("raw"))),
-    )
+    """``map<string,string>`` from partition names to decoded values (null for the marker).
+
+    When a name appears twice, the last segment wins. The entries are folded once, newest
+    first, adding a name only when it is not in the map yet.
+    """
+    empty = F.create_map().cast("map<string,string>")
+
+    def add(acc, e):
+        name = e.getField("name")
+        return F.when(F.map_contains_key(acc, name), acc).otherwise(
+            F.map_concat(acc, F.create_map(name, partition_value(e.getField("raw")))))
+
+    return F.aggregate(F.reverse(path_entries(path)), empty, add)
+
+
+def segment_text(path: Column, name: str) -> Column:
+    """The raw text of the last ``name=value`` segment of ``path``, '' when absent."""
+    return F.regexp_extract(path, rf"^.*(?:^|/)({name}=[^/]*)", 1)
+
+
+def segment_value(segment: Column, name: str) -> Column:
+    """The decoded value of a segment found by ``segment_text``; null when absent or marker.
+
+    Project ``segment_text`` first and pass the resulting column, so the expression that
+    searches the path runs once per row.
+    """
+    return F.when(segment != "", partition_value(F.substring(segment, len(name) + 2, 1 << 30)))

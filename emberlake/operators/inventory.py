@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.functions.dates import strict_day
-from emberlake.functions.paths import partition_value, path_entries
+from emberlake.functions.paths import partition_value, segment_text, segment_value
 
 PREFIX = "incidents/"
 
@@ -66,25 +66,24 @@ def crowded_folders(objects: DataFrame, min_files: int = 2) -> DataFrame:
 
 def split_paths(objects: DataFrame) -> DataFrame:
     """Every ``name=value`` segment of every key, value decoded (last segment per name wins)."""
-    entries = path_entries(F.col("object_key"))
-    return (objects.select("object_key", F.explode(entries).alias("e"))
-            .select("object_key", F.col("e.name").alias("name"),
-                    partition_value(F.col("e.raw")).alias("value")))
+    segs = objects.select("object_key", F.split("object_key", "/").alias("segs"))
+    exploded = (segs.select("object_key", "segs", F.posexplode("segs").alias("pos", "seg"))
+                .where(F.instr("seg", "=") > 0)
+                .withColumn("name", F.substring_index("seg", "=", 1)))
+    later = F.slice("segs", F.col("pos") + 2, F.size("segs") - F.col("pos") - 1)
+    repeated = F.exists(later, lambda s: (F.instr(s, "=") > 0)
+                        & (F.substring_index(s, "=", 1) == F.col("name")))
+    raw = F.substring(F.col("seg"), F.instr("seg", "=") + 1, F.length("seg"))
+    return exploded.where(~repeated).select("object_key", "name", partition_value(raw).alias("value"))
 
 
 def recovered_partitions(objects: DataFrame) -> DataFrame:
     """Each data file's day folder and decoded partition values (absent or marker as null)."""
     key = F.col("object_key")
-    entries = path_entries(key)
-
-    def value(name: str) -> Column:
-        hit = F.filter(entries, lambda e: e.getField("name") == name)
-        return F.when(F.size(hit) > 0, partition_value(F.get(hit, 0).getField("raw")))
-
-    return objects.where(is_data_file(key)).select(
-        "object_key", key_day(key).alias("day"), value("incident_date").alias("incident_date"),
-        value("neighborhood_district").alias("neighborhood_district"),
-        value("battalion").alias("battalion"))
+    names = ("incident_date", "neighborhood_district", "battalion")
+    found = objects.where(is_data_file(key)).select(
+        "object_key", key_day(key).alias("day"), *[segment_text(key, n).alias(n) for n in names])
+    return found.select("object_key", "day", *[segment_value(F.col(n), n).alias(n) for n in names])
 
 
 def marker_times(objects: DataFrame) -> DataFrame:

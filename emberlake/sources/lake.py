@@ -145,7 +145,7 @@ def read_day_folders(spark: SparkSession, root: str, schema=None) -> DataFrame:
     partition values are restored from each file's path, decoded, with the default-partition
     marker as null.
     """
-    from emberlake.functions.paths import path_values
+    from emberlake.functions.paths import segment_text, segment_value
     from emberlake.sources.schema import typed_schema
 
     typed = schema or typed_schema()
@@ -156,6 +156,8 @@ def read_day_folders(spark: SparkSession, root: str, schema=None) -> DataFrame:
     raw = (spark.read.schema(file_schema).option("recursiveFileLookup", "true")
            .option("pathGlobFilter", "*.parquet").parquet(root))
     # The metadata path is URI-escaped on top of Spark's own folder escaping.
-    values = path_values(F.expr("try_url_decode(replace(_metadata.file_path, '+', '%2B'))"))
-    restored = raw.select("*", *[F.try_element_at(values, F.lit(c)).alias(c) for c in in_path])
+    path = F.expr("try_url_decode(replace(_metadata.file_path, '+', '%2B'))")
+    found = raw.select("*", *[segment_text(path, c).alias(c) for c in in_path])
+    restored = found.select(*[segment_value(F.col(c), c).alias(c) if c in in_path else c
+                              for c in found.columns])
     return restored.select(*[F.col(f.name).cast(f.dataType) for f in typed.fields])
