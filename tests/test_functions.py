@@ -114,3 +114,9 @@ def test_point_rules(spark):
 def test_haversine_quarter_meridian(spark):
     km = spark.range(1).select(geo.haversine_km(F.lit(0.0), F.lit(0.0), F.lit(90.0), F.lit(0.0))).first()[0]
     assert km == pytest.approx(geo.EARTH_RADIUS_KM * 3.141592653589793 / 2)
+
+
+def test_haversine_keeps_nulls(spark):
+    km = spark.range(1).select(geo.haversine_km(F.lit(1.0), F.lit(2.0), F.lit(None).cast("double"),
+                                                F.lit(None).cast("double"))).first()[0]
+    assert km is None
