@@ -55,31 +55,24 @@ def day_folder(root: str, day) -> str:
     return f"{root.rstrip('/')}/{DAY_COLUMN}={format_day(day)}"
 
 
-def write_parallelism(df: DataFrame) -> int:
-    """Tasks used to write a table: the session's shuffle partitions, at least its cores.
-
-    A folder-partitioned write costs per output file, not only per byte, so the count is set
-    explicitly; otherwise adaptive execution would fold a small table with thousands of day
-    folders into one task that writes every folder in turn.
-    """
-    spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
-
-
 def write_table(df: DataFrame, root: str, partition_by: Sequence[str] = DEFAULT_PARTITION_BY,
                 sort_by: Sequence[str] = DEFAULT_SORT_BY, mode: str = "overwrite",
-                overwrite: str = "dynamic", partitions: int | None = None) -> None:
+                overwrite: str = "dynamic") -> None:
     """Write ``df`` as Parquet under ``root``, split into folders by ``partition_by``.
 
-    Rows are range-partitioned on the partition and sort columns, so one task writes a
-    contiguous slice of a few folders and a large folder is split across tasks (the sort keys
-    end in a row key, so even one hot district-day is split). With ``overwrite='dynamic'``
-    only the folders present in ``df`` are replaced.
+    Rows are rebalanced on the partition columns: adaptive execution sizes the write tasks
+    from the shuffle statistics, splits a hot day over several tasks and merges small ones,
+    without an extra sampling pass over the input. Within a task, rows are sorted by the
+    partition and sort columns, so each task writes one file per folder it holds and Parquet
+    statistics on district and battalion let readers skip row groups. With
+    ``overwrite='dynamic'`` only the folders present in ``df`` are replaced, and only when the
+    job commits.
     """
-    keys = [c for c in list(partition_by) + list(sort_by) if c in df.columns]
-    n = partitions or write_parallelism(df)
-    laid_out = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys) if keys else df
+    parts = [c for c in partition_by if c in df.columns]
+    keys = parts + [c for c in sort_by if c in df.columns and c not in parts]
+    laid_out = df.hint("rebalance", *parts) if parts else df
+    if keys:
+        laid_out = laid_out.sortWithinPartitions(*keys)
     writer = laid_out.write.mode(mode).option("partitionOverwriteMode", overwrite)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -104,11 +97,10 @@ def read_table(spark: SparkSession, root: str, schema=None) -> DataFrame:
 def stage(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` to a staging folder and return the staged copy (lineage cut at the write).
 
-    The staging table is not split into folders; its files are sorted by day, district and
-    battalion, so later day filters skip row groups by their statistics.
+    The staging table is written as it comes, with no shuffle and no folders; it is read back
+    once or twice by the publishing step.
     """
-    write_table(df, folder, partition_by=(), sort_by=(DAY_COLUMN,) + DEFAULT_SORT_BY,
-                overwrite="static")
+    write_table(df, folder, partition_by=(), sort_by=(), overwrite="static")
     return spark.read.schema(df.schema).parquet(folder)
 
 
