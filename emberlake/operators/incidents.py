@@ -7,11 +7,13 @@ unless the function says it cleans them.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.dates import hours_between, minutes_between, month_start, wall_clock
-from emberlake.functions.geo import haversine_km, latitude, longitude, usable_point
+from emberlake.functions.geo import EARTH_RADIUS_KM, haversine_km, latitude, longitude, usable_point
 from emberlake.functions.text import address_key, clean_station_area, situation_category, strip, zip5
 from emberlake.operators.calendar import bounds, zero_filled
 from emberlake.sources.schema import DAY_COLUMN
@@ -425,12 +427,38 @@ def station_points(stations: DataFrame, max_stations: int = 10000):
             for r in stations.select("station_area", "latitude", "longitude").collect()]
 
 
+def nearest_station_udf(located):
+    """A vectorised search for the nearest of a small, fixed set of stations.
+
+    Each Arrow batch of points is compared with every station at once as a numpy distance
+    matrix (batch rows × stations); ties go to the lower station area because the stations
+    are sorted by area and the first minimum wins.
+    """
+    areas = np.array([a for a, _, _ in located], dtype=object)
+    s_lat = np.radians(np.array([lat for _, lat, _ in located], dtype=float))
+    s_lon = np.radians(np.array([lon for _, _, lon in located], dtype=float))
+    radius = EARTH_RADIUS_KM
+
+    @F.pandas_udf("struct<km double, area string>")
+    def nearest(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
+        p_lat = np.radians(lat.to_numpy(dtype=float))[:, None]
+        p_lon = np.radians(lon.to_numpy(dtype=float))[:, None]
+        a = (np.sin((s_lat - p_lat) / 2) ** 2
+             + np.cos(p_lat) * np.cos(s_lat) * np.sin((s_lon - p_lon) / 2) ** 2)
+        km = 2 * radius * np.arcsin(np.minimum(1.0, np.sqrt(a)))
+        best = np.argmin(km, axis=1)
+        rows = np.arange(len(best))
+        return pd.DataFrame({"km": km[rows, best], "area": areas[best]})
+
+    return nearest
+
+
 def nearest_station_distance(df: DataFrame, stations: DataFrame) -> DataFrame:
     """Distance from each usable point to its own station and to the nearest station.
 
-    The station dimension is inlined as a literal array, so each row finds its nearest station
-    in one vectorised expression without a join; ties go to the lower station area because
-    candidates are compared as (distance, area) pairs.
+    The station dimension is small and fixed (its size is checked): the nearest station is
+    found per Arrow batch with numpy, and the own station through an inlined lookup map, so
+    there is no join and no pair of rows is ever materialised.
     """
     points = station_points(stations)
     located = sorted((a, lat, lon) for a, lat, lon in points if lat is not None and lon is not None)
@@ -438,16 +466,11 @@ def nearest_station_distance(df: DataFrame, stations: DataFrame) -> DataFrame:
     lon, lat = longitude(p), latitude(p)
     base = df.where(usable_point(p)).select("id", "station_area", lon.alias("lon"), lat.alias("lat"))
     if located:
-        candidates = F.array(*[
-            F.struct(haversine_km(F.col("lat"), F.col("lon"), F.lit(s_lat), F.lit(s_lon)).alias("km"),
-                     F.lit(a).alias("area"))
-            for a, s_lat, s_lon in located
-        ])
-        nearest = F.array_min(candidates)
-        own_lookup = F.create_map(*[x for a, s_lat, s_lon in located
-                                    for x in (F.lit(a), F.struct(F.lit(s_lat).alias("lat"),
-                                                                 F.lit(s_lon).alias("lon")))])
-        own = F.try_element_at(own_lookup, clean_station_area(F.col("station_area")))
+        nearest = nearest_station_udf(located)(F.col("lat"), F.col("lon"))
+        own = F.try_element_at(F.create_map(*[
+            x for a, s_lat, s_lon in located
+            for x in (F.lit(a), F.struct(F.lit(s_lat).alias("lat"), F.lit(s_lon).alias("lon")))
+        ]), clean_station_area(F.col("station_area")))
         own_km = haversine_km(F.col("lat"), F.col("lon"), own.getField("lat"), own.getField("lon"))
         return base.select("id", own_km.alias("own_km"),
                            nearest.getField("area").alias("nearest_station_area"),

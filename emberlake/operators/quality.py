@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.functions.casts import has_fraction_part, whole_number
+from emberlake.functions.casts import whole_number
 from emberlake.functions.dates import row_day, wall_clock
 from emberlake.functions.geo import latitude, longitude, usable_point
 from emberlake.functions.text import clean_battalion, clean_district, clean_station_area, strip
@@ -41,13 +41,14 @@ def cast_failures(df: DataFrame) -> DataFrame:
     """Per integer field: rows whose text fails the whole-number rule, distinct such texts,
     and rows that read only by dropping a fraction part."""
     spark = df.sparkSession
-    entries = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text"),
-                 F.when(F.col(c).isNotNull() & whole_number(F.col(c)).isNull(), F.lit("failed"))
-                 .when(has_fraction_part(F.col(c)), F.lit("rounded")).alias("kind"))
-        for c in INT_FIELDS
-    ])
-    flagged = (df.select(F.inline(entries)).where(F.col("kind").isNotNull())
+    # One (field, text) row per non-null integer field; the rule is then written once.
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")) for c in INT_FIELDS
+    ]))).where(F.col("text").isNotNull())
+    read = pairs.withColumn("value", whole_number(F.col("text")))
+    kind = (F.when(F.col("value").isNull(), F.lit("failed"))
+            .when(F.instr(F.col("text"), ".") > 0, F.lit("rounded")))
+    flagged = (read.select("column_name", "text", kind.alias("kind")).where(F.col("kind").isNotNull())
                .groupBy("column_name", "kind", "text").agg(F.count(F.lit(1)).alias("c")))
     per_column = flagged.groupBy("column_name").agg(
         F.sum(F.when(F.col("kind") == "failed", F.col("c")).otherwise(0)).cast("bigint").alias("failed_rows"),

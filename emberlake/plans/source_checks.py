@@ -54,9 +54,19 @@ def station_battalion_mismatch(spark: SparkSession, tables_dir: str) -> DataFram
                                               fire_stations(spark, tables_dir))
 
 
-def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Source rows a load sets aside, with the reason."""
-    return transforms.set_aside(source_rows(spark, tables_dir))
+def quarantine_rows(spark: SparkSession, tables_dir: str, side_table: str | None = None) -> DataFrame:
+    """Source rows a load sets aside, with the reason, written to a quarantine table.
+
+    Loads write the same rows, with their run id, to the quarantine table they are given and
+    report the count (``LoadReport.rows_set_aside``).
+    """
+    from emberlake.session import fresh_folder
+    from emberlake.sources.lake import write_table
+
+    rows = transforms.set_aside(source_rows(spark, tables_dir))
+    target = side_table or fresh_folder(spark, "row-quarantine")
+    write_table(rows, target, partition_by=(), sort_by=(), overwrite="static")
+    return spark.read.schema(rows.schema).parquet(target)
 
 
 def day_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
