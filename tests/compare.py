@@ -50,7 +50,7 @@ def same_rows(spark_rows, duck, rel=1e-9):
     for ra, rb in zip(a, b):
         for (ka, va), (kb, vb) in zip(ra, rb):
             if ka == "n" and kb == "n" and isinstance(va, float) and isinstance(vb, float):
-                if not math.isclose(va, vb, rel_tol=rel, abs_tol=1e-9):
+                if not math.isclose(va, vb, rel_tol=rel, abs_tol=1e-9 if rel else 0.0):
                     problems.append(f"{ra} != {rb}")
                     break
             elif (ka, va) != (kb, vb):
