@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -120,8 +121,10 @@ def mirror_sync(spark: SparkSession, feed, root: str, quarantine: str | None = N
         gone = [d for d, a in actions if a == "remove"]
         if write_days:
             replace_days(source.where(F.col(DAY_COLUMN).isin(write_days)), root)
-        for d in gone:
-            clear_day(spark, root, d)
+        if gone:
+            # Each vanished day is a small job of its own; submit them side by side.
+            with ThreadPoolExecutor(max_workers=min(8, len(gone))) as pool:
+                list(pool.map(lambda d: clear_day(spark, root, d), gone))
         _quarantine(staged, quarantine, run_id)
     finally:
         remove_own_folder(spark, folder)

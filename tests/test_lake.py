@@ -138,3 +138,12 @@ def test_day_folder_layout_round_trip(spark, scratch):
             for r in read_day_folders(spark, root).collect()}
     want = {f"r{i}": (None if v == "" else v, f"{DAY1}T00:00:00.000", "B01") for i, v in enumerate(PATH_VALUES)}
     assert back == want
+
+
+def test_sync_removes_several_vanished_days(spark, scratch):
+    root = str(scratch / "copy")
+    days = ["2023-11-01", "2023-11-02", "2023-11-03", "2023-11-04"]
+    write_table(source_side(raw_frame(spark, [record(f"r{i}", d) for i, d in enumerate(days)])), root)
+    report = loads.mirror_sync(spark, TableFeed(raw_frame(spark, [record("r0", days[0])])), root)
+    assert sorted(report.removed_days) == days[1:]
+    assert ids(read_table(spark, root)) == ["r0"]
