@@ -16,6 +16,7 @@ from emberlake.functions.dates import hours_between, minutes_between, month_star
 from emberlake.functions.geo import EARTH_RADIUS_KM, haversine_km, latitude, longitude, usable_point
 from emberlake.functions.text import address_key, clean_station_area, situation_category, strip, zip5
 from emberlake.operators.calendar import bounds, zero_filled
+from emberlake.session import checkpoint_root
 from emberlake.sources.schema import DAY_COLUMN
 
 def _day():
@@ -245,7 +246,12 @@ def incident_chains(df: DataFrame, gap_minutes: int = 60) -> DataFrame:
     local = (first
              .withColumn("gap", F.timestamp_diff("MILLISECOND", F.lag("t").over(in_bucket), F.col("t")))
              .withColumn("starts", F.when(F.col("gap").isNull() | (F.col("gap") > gap_ms), 1).otherwise(0))
-             .withColumn("local_chain", F.sum("starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
+             .withColumn("local_chain", F.sum("starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+             .select("address_key", "bucket", "t", "local_chain"))
+    # Both the bucket summary and the final numbering read this series: write it once to the
+    # checkpoint folder instead of scanning and aggregating the table twice.
+    checkpoint_root(df.sparkSession)
+    local = local.checkpoint()
     buckets = local.groupBy("address_key", "bucket").agg(
         F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.max("local_chain").alias("chains"))
     per_place = Window.partitionBy("address_key").orderBy("bucket")

@@ -40,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(
         CHECKPOINT_KEY, None)
     if configured:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
