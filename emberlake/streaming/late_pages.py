@@ -2,8 +2,9 @@
 
 A status-200 page is late when it was fetched more than ``late_after_days`` days after 00:00 of
 the day it asks for. The stream is bounded in event time by a watermark on ``fetched_at``:
-copies of a page (logged twice under one page id) are dropped within that bound, which keeps
-the de-duplication state small. The side table is a file sink whose commit log, together with
+copies of a page (logged twice under one page id) are dropped within that bound. The state
+holds only page ids and fetch times, so a generous bound (30 days of log disorder) stays
+small while tolerating pages that are logged well out of fetch order. The side table is a file sink whose commit log, together with
 the checkpoint, makes a restart neither lose nor repeat pages.
 """
 
@@ -19,7 +20,7 @@ LATE_SCHEMA = ("page_id bigint, run_id bigint, request_day string, fetched_at ti
                "lateness_hours double")
 
 
-def late_pages(pages: DataFrame, late_after_days: int = 3, disorder: str = "2 days") -> DataFrame:
+def late_pages(pages: DataFrame, late_after_days: int = 3, disorder: str = "30 days") -> DataFrame:
     """Late status-200 pages with their lateness in hours past the end of the requested day."""
     day_start = F.col("request_day").try_cast("date").cast("timestamp_ntz")
     # Watermarks need a zoned timestamp; the zone-less fetch time is read in the session zone.
