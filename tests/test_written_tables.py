@@ -16,7 +16,7 @@ def test_ad_hoc_sql_runs_over_the_registered_view(spark, data_root):
             .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert totals == want
     own = spark.sql("SELECT COUNT(DISTINCT battalion) AS n FROM stored_incidents").first().n
-    assert own == stored_rows(spark, tables).select("battalion").distinct().count()
+    assert own == stored_rows(spark, tables).where("battalion IS NOT NULL").select("battalion").distinct().count()
 
 
 def test_incident_grain_table_is_partitioned_by_month(spark, data_root, scratch):
