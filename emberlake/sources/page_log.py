@@ -59,7 +59,8 @@ def latest_pages(pages: DataFrame) -> DataFrame:
 
 def run_status(pages: DataFrame) -> DataFrame:
     """Per run: request day, page limit, pages, failed requests, records, first fetch, complete."""
-    distinct = distinct_pages(pages)
+    # Counting pages needs no bodies, so this branch reads only the small columns.
+    distinct = distinct_pages(pages.drop("body"))
     counts = distinct.groupBy("run_id").agg(
         F.first("request_day").alias("request_day"),
         F.max("page_limit").alias("page_limit"),
