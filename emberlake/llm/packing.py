@@ -9,8 +9,10 @@ Executors cut the documents, number the pieces of each length, and read their pl
 from __future__ import annotations
 
 import json
-import re
+import sys
+from array import array
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
@@ -22,20 +24,22 @@ from pyspark.sql import functions as F
 from emberlake.session import fresh_folder
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Two white-space characters in a row, or controls that engines class differently.
-_UNSAFE = re.compile(r"\s\s|[\x1c-\x1f]")
 _workers: dict[str, "WordIds"] = {}
 
 
+class WideGap(Exception):
+    """More than one white-space character separates two words."""
+
+
 class WordIds(dict):
     """Token ids of words after a space, as little-endian unsigned 32-bit bytes.
 
-    The split pattern always starts a token at a space that follows a word, so texts without runs
-    of white space are encoded word by word, and words seen before cost one lookup. At most
+    The split pattern always starts a token at a space between two other characters, so texts
+    without wider gaps are encoded word by word, and words seen before cost one lookup. At most
     ``room`` words are kept.
     """
 
-    def __init__(self, tokenizer_file: str, room: int = 250_000):
+    def __init__(self, tokenizer_file: str, room: int = 600_000):
         import tiktoken
 
         with open(tokenizer_file, encoding="utf-8") as file:
@@ -52,12 +56,20 @@ class WordIds(dict):
             raise ValueError(f"{tokenizer_file} is not a byte-level BPE whose ids follow its merges")
         self.encoding = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks,
                                           special_tokens=special)
-        self.room = room
+        self.special, self.room = list(special), room
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        if any(mark in text for mark in self.special):
+            ids = array("I", self.encoding.encode(text, allowed_special="all"))
+        else:
+            ids = array("I", self.encoding.encode_ordinary(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
     def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise WideGap
         if len(self) >= self.room:
             self.clear()
         self[word] = ids = self.encode(" " + word)
@@ -66,10 +78,11 @@ class WordIds(dict):
     def ids(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if _UNSAFE.search(text):
-            return self.encode(text)
         first, *rest = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, rest))
+        if first and not first[-1].isspace():
+            with suppress(WideGap):
+                return self.encode(first) + b"".join(map(self.__getitem__, rest))
+        return self.encode(text)
 
 
 class Run(NamedTuple):
