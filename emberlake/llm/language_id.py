@@ -51,13 +51,20 @@ class LanguageModel:
         self.rows = {gram: i for i, gram in enumerate(grams)}
         self.logs = np.vstack([np.log(counts / totals), np.log(0.5 / totals)])
         share = {s: np.array(n) / np.maximum(1, np.sum(list(scripts.values()), axis=0)) for s, n in scripts.items()}
-        self.candidates = {s: np.where(x >= 0.01, 0.0, EXCLUDED) for s, x in share.items() if (x >= 0.01).any()}
-
-    def score(self, word: str) -> np.ndarray:
-        allowed = self.candidates.get(script_of(word))
-        if allowed is None:
-            return np.zeros(len(self.languages))
-        return self.logs[[self.rows.get(g, -1) for g in trigrams(word)]].sum(0) + allowed
+        self.scripts = {s: i for i, s in enumerate(share)}
+        # The last row is for scripts that no language uses: their words tell nothing.
+        self.excluded = np.vstack([*(np.where(x >= 0.01, 0.0, EXCLUDED) for x in share.values()),
+                                   np.zeros(len(languages))])
+
+    def score(self, words: list[str]) -> np.ndarray:
+        """A row per word with each language's log probability of its trigrams."""
+        find = self.rows.get
+        grams = [find(w[i:i + 3], -1) for w in map("^{}$".format, words) for i in range(len(w) - 2)]
+        starts = np.cumsum([0, *map(len, words[:-1])])
+        script = np.array([self.scripts.get(script_of(w), -1) for w in words])
+        scores = np.add.reduceat(self.logs[grams], starts, axis=0) + self.excluded[script]
+        scores[script < 0] = 0
+        return scores
 
 
 def fit(labelled: DataFrame, rows_per_language: int = 1_000, text: str = "text",
@@ -130,7 +137,7 @@ def one_language(scores: np.ndarray, starts: np.ndarray, penalty: float) -> tupl
 class Labeller:
     """Labels batches of texts, remembering the scores of up to ``room`` words."""
 
-    def __init__(self, model: LanguageModel, penalty: float, room: int = 200_000):
+    def __init__(self, model: LanguageModel, penalty: float, room: int = 400_000):
         self.model, self.penalty, self.room = model, penalty, room
         self.known: dict[str, int] = {}
         self.scores = np.zeros((room, len(model.languages)), np.float32)
@@ -140,9 +147,10 @@ class Labeller:
             self.known.clear()
             if len(words) > self.room:
                 return np.vstack([self._rows(words[i:i + self.room]) for i in range(0, len(words), self.room)])
-        for word in set(words).difference(self.known):
-            self.scores[len(self.known)] = self.model.score(word)
-            self.known[word] = len(self.known)
+        if new := list(set(words).difference(self.known)):
+            n = len(self.known)
+            self.scores[n:n + len(new)] = self.model.score(new)
+            self.known.update(zip(new, range(n, n + len(new))))
         return self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
 
     def label(self, texts: list[list[str]]) -> list[list[tuple[str, int, int]]]:

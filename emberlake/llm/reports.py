@@ -8,9 +8,13 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.llm import decontamination, language_id, packing, token_counts
+from emberlake.llm import (decontamination, language_id, near_duplicates, nearest_vectors, packing,
+                           token_counts, url_filter)
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
+# Sites whose pages are wanted or not, by language folder.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow",
+             "net/es/": "block", "net/fr/": "block"}
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,6 +30,19 @@ def fold(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
+def closest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five closest embeddings of every fiftieth one, compared as whole numbers of 1/256."""
+    rows = table(spark, tables_dir, "embeddings").where(nearest_vectors.usable(F.col("embedding")))
+    scaled = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("embedding"))
+    best = nearest_vectors.top_k(scaled, scaled.where(F.col("vec_id") % 50 == 0))
+    return best.withColumn("score", F.col("score").cast("long"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each crawled page may enter the corpus, by its url."""
+    return url_filter.judge(table(spark, tables_dir, "pages"), URL_RULES)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of every document, learned from four fifths of the labelled ones."""
     docs = table(spark, tables_dir, "documents")
@@ -34,6 +51,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", fold("doc_id", 5, 0).alias("held_out"), F.col("lang").alias("lang_pred"), "score")
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most two bits."""
+    found = near_duplicates.near_duplicates(table(spark, tables_dir, "documents"))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 4,096."""
     counts = token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizer("piece_bpe_32k.model"))
