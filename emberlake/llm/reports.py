@@ -8,7 +8,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.llm import (decontamination, language_id, near_duplicates, nearest_vectors, packing,
+from emberlake.llm import (decontamination, language_id, line_dedup, near_duplicates, nearest_vectors, packing,
                            token_counts, url_filter)
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
@@ -63,6 +63,12 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
 
 
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document holds."""
+    found = line_dedup.drop_repeated_lines(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that repeat ten consecutive words of a benchmark item."""
     found = decontamination.find_passages(table(spark, tables_dir, "documents"),
