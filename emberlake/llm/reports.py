@@ -8,7 +8,7 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.llm import (decontamination, language_id, line_dedup, near_duplicates, nearest_vectors, packing,
+from emberlake.llm import (decontamination, language_id, language_model, line_dedup, near_duplicates, nearest_vectors, packing,
                            token_counts, url_filter)
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
@@ -57,6 +57,13 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a word model learned from six sevenths of them."""
+    docs = table(spark, tables_dir, "documents").withColumn("trained", ~fold("doc_id", 7, 2))
+    scored = language_model.score_texts(docs, "trained")
+    return scored.withColumn("held_out", fold("doc_id", 7, 2))
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and whether they exceed a context of 4,096."""
     counts = token_counts.count_tokens(table(spark, tables_dir, "documents"), tokenizer("piece_bpe_32k.model"))
