@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.llm import (decontamination, language_id, language_model, line_dedup, near_duplicates, nearest_vectors, packing,
-                           token_counts, url_filter)
+                           repeated_passages, token_counts, url_filter)
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 # Sites whose pages are wanted or not, by language folder.
@@ -38,6 +38,14 @@ def closest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best.withColumn("score", F.col("score").cast("long"))
 
 
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the strings of 200 bytes that occur more than once in the corpus."""
+    found = repeated_passages.remove_repeats(table(spark, tables_dir, "documents"))
+    gone = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", gone.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each crawled page may enter the corpus, by its url."""
     return url_filter.judge(table(spark, tables_dir, "pages"), URL_RULES)
