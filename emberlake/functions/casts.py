@@ -34,11 +34,6 @@ def whole_number(text: Column) -> Column:
     )
 
 
-def has_fraction_part(text: Column) -> Column:
-    """True when ``text`` reads as a whole number but carries a decimal point ('2.0', '.5')."""
-    return whole_number(text).isNotNull() & (F.instr(text, ".") > 0)
-
-
 def cast_ints(df: DataFrame, columns: Iterable[str] = INT_FIELDS) -> DataFrame:
     """Type the named columns in place with the whole-number rule; other columns pass through."""
     return df.withColumns({name: whole_number(F.col(name)) for name in columns})

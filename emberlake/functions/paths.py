@@ -25,34 +25,6 @@ def partition_value(text: Column) -> Column:
     return F.when(text != DEFAULT_PARTITION, percent_decode(text))
 
 
-def path_entries(path: Column) -> Column:
-    """``array<struct<name, raw>>`` of the path's ``name=value`` segments, in path order."""
-    segments = F.filter(F.split(path, "/"), lambda s: F.instr(s, "=") > 0)
-    return F.transform(
-        segments,
-        lambda s: F.struct(
-            F.substring_index(s, "=", 1).alias("name"),
-            F.substring(s, F.instr(s, "=") + 1, F.length(s)).alias("raw"),
-        ),
-    )
-
-
-def path_values(path: Column) -> Column:
-    """``map<string,string>`` from partition names to decoded values (null for the marker).
-
-    When a name appears twice, the last segment wins. The entries are folded once, newest
-    first, adding a name only when it is not in the map yet.
-    """
-    empty = F.create_map().cast("map<string,string>")
-
-    def add(acc, e):
-        name = e.getField("name")
-        return F.when(F.map_contains_key(acc, name), acc).otherwise(
-            F.map_concat(acc, F.create_map(name, partition_value(e.getField("raw")))))
-
-    return F.aggregate(F.reverse(path_entries(path)), empty, add)
-
-
 def segment_text(path: Column, name: str) -> Column:
     """The raw text of the last ``name=value`` segment of ``path``, '' when absent."""
     return F.regexp_extract(path, rf"^.*(?:^|/)({name}=[^/]*)", 1)

@@ -38,10 +38,10 @@ def response_minutes(df: DataFrame) -> DataFrame:
             .where(F.col("minutes").isNotNull() & (F.col("minutes") >= 0)))
 
 
-def approx_distinct_incidents(df: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_incidents(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct incident numbers per month and neighborhood district.
 
-    Each group keeps a mergeable HLL sketch (a few kilobytes whatever the group's size); its
+    Each group keeps a mergeable HLL sketch (some kilobytes whatever the group's size, with a standard error below 1%); its
     small-cardinality mode stores the hashed values themselves, so small groups come out exact.
     """
     return (df.groupBy(month_start(_day()).alias("month_start"), "neighborhood_district")
@@ -421,40 +421,37 @@ def incident_grain(df: DataFrame) -> DataFrame:
         F.max("max_alarms").cast("int").alias("max_alarms"))
 
 
-def station_points(stations: DataFrame, max_stations: int = 10000):
-    """The station dimension as (area, latitude, longitude) rows, after checking its size.
+def nearest_station_udf(stations):
+    """A vectorised search over (area, latitude, longitude) for the nearest and the own station.
 
-    The dimension is fixed and small; its size is checked before it is inlined into expressions.
+    Each Arrow batch of points is compared with the stations as a numpy distance matrix, some
+    thousand stations at a time; ties go to the lower station area because the stations are sorted
+    by area and the first minimum wins.
     """
-    n = stations.count()
-    if n > max_stations:
-        raise ValueError(f"station dimension has {n} rows, more than the {max_stations} allowed")
-    return [(r["station_area"], r["latitude"], r["longitude"])
-            for r in stations.select("station_area", "latitude", "longitude").collect()]
-
-
-def nearest_station_udf(located):
-    """A vectorised search for the nearest of a small, fixed set of stations.
-
-    Each Arrow batch of points is compared with every station at once as a numpy distance
-    matrix (batch rows × stations); ties go to the lower station area because the stations
-    are sorted by area and the first minimum wins.
-    """
-    areas = np.array([a for a, _, _ in located], dtype=object)
-    s_lat = np.radians(np.array([lat for _, lat, _ in located], dtype=float))
-    s_lon = np.radians(np.array([lon for _, _, lon in located], dtype=float))
+    areas = np.array([a for a, _, _ in stations], dtype=object)
+    place = {a: i for i, a in enumerate(areas)}
+    s_lat = np.radians(np.array([lat for _, lat, _ in stations], dtype=float))
+    s_lon = np.radians(np.array([lon for _, _, lon in stations], dtype=float))
     radius = EARTH_RADIUS_KM
 
-    @F.pandas_udf("struct<km double, area string>")
-    def nearest(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
-        p_lat = np.radians(lat.to_numpy(dtype=float))[:, None]
-        p_lon = np.radians(lon.to_numpy(dtype=float))[:, None]
-        a = (np.sin((s_lat - p_lat) / 2) ** 2
-             + np.cos(p_lat) * np.cos(s_lat) * np.sin((s_lon - p_lon) / 2) ** 2)
-        km = 2 * radius * np.arcsin(np.minimum(1.0, np.sqrt(a)))
-        best = np.argmin(km, axis=1)
-        rows = np.arange(len(best))
-        return pd.DataFrame({"km": km[rows, best], "area": areas[best]})
+    def distance(lat, lon, to_lat, to_lon):
+        a = np.sin((to_lat - lat) / 2) ** 2 + np.cos(lat) * np.cos(to_lat) * np.sin((to_lon - lon) / 2) ** 2
+        return 2 * radius * np.arcsin(np.minimum(1.0, np.sqrt(a)))
+
+    @F.pandas_udf("struct<km double, area string, own_km double>")
+    def nearest(lat: pd.Series, lon: pd.Series, area: pd.Series) -> pd.DataFrame:
+        p_lat, p_lon = np.radians(lat.to_numpy(dtype=float)), np.radians(lon.to_numpy(dtype=float))
+        km, best = np.full(len(lat), np.inf), np.zeros(len(lat), int)
+        for start in range(0, len(areas), 2048):
+            part = slice(start, start + 2048)
+            away = distance(p_lat[:, None], p_lon[:, None], s_lat[part], s_lon[part])
+            closest = np.argmin(away, axis=1)
+            away = away[np.arange(len(away)), closest]
+            best = np.where(away < km, closest + start, best)
+            km = np.minimum(away, km)
+        own = np.array([place.get(a, -1) for a in area], dtype=int)
+        own_km = pd.Series(distance(p_lat, p_lon, s_lat[own], s_lon[own])).astype(object).where(own >= 0, None)
+        return pd.DataFrame({"km": km, "area": areas[best], "own_km": own_km})
 
     return nearest
 
@@ -462,25 +459,19 @@ def nearest_station_udf(located):
 def nearest_station_distance(df: DataFrame, stations: DataFrame) -> DataFrame:
     """Distance from each usable point to its own station and to the nearest station.
 
-    The station dimension is small and fixed (its size is checked): the nearest station is
-    found per Arrow batch with numpy, and the own station through an inlined lookup map, so
-    there is no join and no pair of rows is ever materialised.
+    The stations are shipped to every task, where each Arrow batch of points is compared with them,
+    so there is no join and no pair of rows is ever materialised.
     """
-    points = station_points(stations)
-    located = sorted((a, lat, lon) for a, lat, lon in points if lat is not None and lon is not None)
+    known = stations.select("station_area", "latitude", "longitude").dropna().distinct()
+    located = sorted((r.station_area, r.latitude, r.longitude) for r in known.toLocalIterator())
     p = F.col("point")
     lon, lat = longitude(p), latitude(p)
     base = df.where(usable_point(p)).select("id", "station_area", lon.alias("lon"), lat.alias("lat"))
-    if located:
-        nearest = nearest_station_udf(located)(F.col("lat"), F.col("lon"))
-        own = F.try_element_at(F.create_map(*[
-            x for a, s_lat, s_lon in located
-            for x in (F.lit(a), F.struct(F.lit(s_lat).alias("lat"), F.lit(s_lon).alias("lon")))
-        ]), clean_station_area(F.col("station_area")))
-        own_km = haversine_km(F.col("lat"), F.col("lon"), own.getField("lat"), own.getField("lon"))
-        return base.select("id", own_km.alias("own_km"),
-                           nearest.getField("area").alias("nearest_station_area"),
-                           nearest.getField("km").alias("nearest_km"))
-    return base.select("id", F.lit(None).cast("double").alias("own_km"),
-                       F.lit(None).cast("string").alias("nearest_station_area"),
-                       F.lit(None).cast("double").alias("nearest_km"))
+    if not located:
+        return base.select("id", F.lit(None).cast("double").alias("own_km"),
+                           F.lit(None).cast("string").alias("nearest_station_area"),
+                           F.lit(None).cast("double").alias("nearest_km"))
+    found = nearest_station_udf(located)(F.col("lat"), F.col("lon"), clean_station_area(F.col("station_area")))
+    return base.select("id", found.alias("found")).select(
+        "id", F.col("found.own_km").alias("own_km"), F.col("found.area").alias("nearest_station_area"),
+        F.col("found.km").alias("nearest_km"))

@@ -12,7 +12,6 @@ from emberlake.functions.casts import whole_number
 from emberlake.functions.dates import row_day, wall_clock
 from emberlake.functions.geo import latitude, longitude, usable_point
 from emberlake.functions.text import clean_battalion, clean_district, clean_station_area, strip
-from emberlake.operators.joins import small_side
 from emberlake.sources.schema import FIELD_NAMES, INT_FIELDS
 
 
@@ -127,11 +126,10 @@ def station_battalion_mismatch(df: DataFrame, stations: DataFrame) -> DataFrame:
     pair and a very busy station area costs nothing extra.
     """
     pairs = (df.select(clean_station_area(F.col("station_area")).alias("station_area"),
-                       clean_battalion(F.col("battalion")).alias("battalion"))
+                       F.upper(strip(F.col("battalion"))).alias("battalion"))
              .where(F.col("station_area").isNotNull() & F.col("battalion").isNotNull())
              .groupBy("station_area", "battalion").agg(F.count(F.lit(1)).alias("rows")))
-    dim = small_side(stations.select("station_area",
-                                     F.col("battalion").alias("station_battalion")))
+    dim = stations.select("station_area", F.col("battalion").alias("station_battalion"))
     joined = pairs.join(dim, "station_area", "left")
     return (joined.where(F.col("station_battalion").isNull()
                          | (F.col("station_battalion") != F.col("battalion")))

@@ -78,9 +78,11 @@ def by_battalion(df: DataFrame) -> DataFrame:
 CUBE_SQL = """
 SELECT CAST(grouping_id(month_start, neighborhood_district, battalion) AS INT) AS grouping_id,
        month_start, neighborhood_district, battalion,
-       COUNT(*) AS rows,
+       SUM(rows) AS rows,
        {sums}
-FROM (SELECT *, trunc(incident_day, 'MM') AS month_start FROM {view})
+FROM (SELECT trunc(incident_day, 'MM') AS month_start, neighborhood_district, battalion,
+             COUNT(*) AS rows, {sums}
+      FROM {view} GROUP BY ALL)
 GROUP BY CUBE (month_start, neighborhood_district, battalion)
 """
 
@@ -88,6 +90,8 @@ GROUP BY CUBE (month_start, neighborhood_district, battalion)
 def dimension_cube(spark: SparkSession, df: DataFrame, view: str = "stored_incidents") -> DataFrame:
     """Totals for all eight subsets of (month, district, battalion) with ``grouping_id`` bits.
 
+    Rows are first summed per full group, so the cube multiplies groups and not rows.
+
     The stored table is registered as a temporary view, so analysts can ask the same cube, or
     any other grouping, in SQL. A subtotal has its bit set; a null group keeps it clear.
     """

@@ -7,7 +7,7 @@ Every job follows the same order so that a failure never damages the stored copy
 2. check the rows read against the source's own count, when it reports one;
 3. publish with Spark's overwrite — one day folder, or every changed day in one job;
 4. append the rows without a readable day to the quarantine table, with the run's id;
-5. remove the staging folder.
+5. remove the staging folder; after a failure it stays, so that nothing fetched is lost.
 
 Reruns are safe: publishing replaces whole day folders, so running a load twice leaves the
 same table as running it once.
@@ -77,35 +77,34 @@ def load_day(spark: SparkSession, feed, root: str, day, quarantine: str | None =
              sub_partitions: Sequence[str] = ()) -> LoadReport:
     """Fetch one day from ``feed``, type it and replace that day's folder under ``root``.
 
-    An empty fetch leaves the day without rows; other days are untouched.
+    A complete fetch without records leaves the day without rows; other days are untouched.
+    ``sub_partitions`` must be the same for every load of one table.
     """
     d = format_day(day)
     run_id = uuid.uuid4().hex
     staged, counts, folder = _stage(spark, feed, d)
-    try:
-        replace_day(spark, staged.where(F.col(DAY_COLUMN).isNotNull()), root, d, sub_partitions)
-        _quarantine(staged, quarantine, run_id)
-    finally:
-        remove_own_folder(spark, folder)
+    replace_day(spark, staged.where(F.col(DAY_COLUMN).isNotNull()), root, d, sub_partitions)
+    _quarantine(staged, quarantine, run_id)
+    remove_own_folder(spark, folder)
     return LoadReport(run_id, counts["rows_read"], counts["rows_stored"], counts["rows_set_aside"], [d])
 
 
-def load_history(spark: SparkSession, feed, root: str, quarantine: str | None = None) -> LoadReport:
+def load_history(spark: SparkSession, feed, root: str, quarantine: str | None = None,
+                 sub_partitions: Sequence[str] = ()) -> LoadReport:
     """Fetch everything, type it and replace every day found, in one write.
 
     Days stored earlier but absent from the fetch are kept; ``mirror_sync`` removes them.
     """
     run_id = uuid.uuid4().hex
     staged, counts, folder = _stage(spark, feed)
-    try:
-        replace_days(staged.where(F.col(DAY_COLUMN).isNotNull()), root)
-        _quarantine(staged, quarantine, run_id)
-    finally:
-        remove_own_folder(spark, folder)
+    replace_days(staged.where(F.col(DAY_COLUMN).isNotNull()), root, sub_partitions)
+    _quarantine(staged, quarantine, run_id)
+    remove_own_folder(spark, folder)
     return LoadReport(run_id, counts["rows_read"], counts["rows_stored"], counts["rows_set_aside"])
 
 
-def mirror_sync(spark: SparkSession, feed, root: str, quarantine: str | None = None) -> LoadReport:
+def mirror_sync(spark: SparkSession, feed, root: str, quarantine: str | None = None,
+                sub_partitions: Sequence[str] = ()) -> LoadReport:
     """Make the stored copy equal the source: replace changed days, add new ones, drop vanished.
 
     The day plan compares whole rows as multisets (``emberlake.operators.diff``); only the
@@ -113,20 +112,18 @@ def mirror_sync(spark: SparkSession, feed, root: str, quarantine: str | None = N
     """
     run_id = uuid.uuid4().hex
     staged, counts, folder = _stage(spark, feed)
-    try:
-        source = staged.where(F.col(DAY_COLUMN).isNotNull())
-        plan = diff.sync_plan(source, read_table(spark, root)).where(F.col("action") != "keep")
-        actions = [(r["day"], r["action"]) for r in plan.select("day", "action").collect()]
-        write_days = [d for d, a in actions if a in ("replace", "add")]
-        gone = [d for d, a in actions if a == "remove"]
-        if write_days:
-            replace_days(source.where(F.col(DAY_COLUMN).isin(write_days)), root)
-        if gone:
-            # Each vanished day is a small job of its own; submit them side by side.
-            with ThreadPoolExecutor(max_workers=min(8, len(gone))) as pool:
-                list(pool.map(lambda d: clear_day(spark, root, d), gone))
-        _quarantine(staged, quarantine, run_id)
-    finally:
-        remove_own_folder(spark, folder)
+    source = staged.where(F.col(DAY_COLUMN).isNotNull())
+    plan = diff.sync_plan(source, read_table(spark, root)).where(F.col("action") != "keep")
+    actions = [(r["day"], r["action"]) for r in plan.select("day", "action").collect()]
+    write_days = [d for d, a in actions if a in ("replace", "add")]
+    gone = [d for d, a in actions if a == "remove"]
+    if write_days:
+        replace_days(source.where(F.col(DAY_COLUMN).isin(write_days)), root, sub_partitions)
+    if gone:
+        # Each vanished day is a small job of its own; submit them side by side.
+        with ThreadPoolExecutor(max_workers=min(8, len(gone))) as pool:
+            list(pool.map(lambda d: clear_day(spark, root, d), gone))
+    _quarantine(staged, quarantine, run_id)
+    remove_own_folder(spark, folder)
     return LoadReport(run_id, counts["rows_read"], counts["rows_stored"], counts["rows_set_aside"],
                       [format_day(d) for d in write_days], [format_day(d) for d in gone])

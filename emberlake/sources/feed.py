@@ -17,12 +17,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.functions.dates import format_day
+from emberlake.functions.dates import format_day, row_day
 from emberlake.operators.transforms import conform, for_day
 from emberlake.sources import page_log
 from emberlake.sources.schema import FIELD_NAMES
 
 
+class NoCompleteRun(RuntimeError):
+    """No fetch run of the requested day is complete, so there is nothing to load it from."""
+
+
 @dataclass
 class TableFeed:
     """A DataFrame of raw records; a day is selected like the source's ``LIKE 'day%'``."""
@@ -42,7 +46,8 @@ class PageLogFeed:
     """Records of each request day's latest complete fetch run in a page log.
 
     Runs with a failed or cut-off page that was never fetched again are not complete and are
-    never read, so a day is loaded whole or not at all.
+    never read, so a day is loaded whole or not at all: asking for a day without a complete run
+    raises ``NoCompleteRun``. Records dated on another day than the one requested are left out.
     """
 
     pages: DataFrame
@@ -51,10 +56,13 @@ class PageLogFeed:
         pages = self.pages
         if day is not None:
             pages = pages.where(F.col("request_day") == format_day(day))
+            if page_log.latest_complete_runs(pages).isEmpty():
+                raise NoCompleteRun(f"no complete fetch run for {format_day(day)}")
         rows = page_log.run_records(pages)
         if day is not None:
-            rows = for_day(rows, day)
-        return rows.select(*FIELD_NAMES)
+            return for_day(rows, day).select(*FIELD_NAMES)
+        stored_day = row_day(F.col("incident_date")).cast("string")
+        return rows.where(stored_day.isNull() | (stored_day == F.col("request_day"))).select(*FIELD_NAMES)
 
     def expected_rows(self, spark: SparkSession, day=None) -> int | None:
         return None

@@ -104,30 +104,72 @@ def stage(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder)
 
 
+def data_files(spark: SparkSession, folder: str) -> set[str]:
+    """The Parquet files anywhere under ``folder``."""
+    fs, path = _jvm_path(spark, folder)
+    found = set()
+    listing = fs.listFiles(path, True) if fs.exists(path) else None
+    while listing is not None and listing.hasNext():
+        name = listing.next().getPath().toString()
+        if name.endswith(".parquet"):
+            found.add(name)
+    return found
+
+
+def check_layout(spark: SparkSession, root: str, partition_by: Sequence[str]) -> None:
+    """Refuse to write folders that differ from the table's: Spark could no longer read it."""
+    fs, path = _jvm_path(spark, root)
+    listing = fs.listFiles(path, True) if fs.exists(path) else None
+    while listing is not None and listing.hasNext():
+        name = listing.next().getPath().toString()
+        if name.endswith(".parquet"):
+            stored = [part.split("=")[0] for part in name.split("/") if "=" in part]
+            stored = stored[stored.index(DAY_COLUMN):] if DAY_COLUMN in stored else stored
+            if stored != list(partition_by):
+                raise ValueError(f"{root} is partitioned by {stored}, not by {list(partition_by)}")
+            return
+
+
 def replace_day(spark: SparkSession, df: DataFrame, root: str, day,
                 sub_partitions: Sequence[str] = ()) -> None:
-    """Replace one day's whole folder with ``df``'s rows of that day; other days are untouched.
+    """Replace one day's rows with ``df``'s rows of that day; other days are untouched.
 
-    The folder is overwritten statically, so sub-partitions that vanished go too, and an empty
-    ``df`` leaves the day with no rows. ``df`` must already be staged (see ``stage``): the
-    overwrite clears the folder before its tasks read their input.
+    Spark writes the new files aside and swaps them in when the job commits, so an error while
+    writing leaves the old day as it was. Files that then still stand in the day's folder belong
+    to sub-partitions that vanished, or to a day without rows, and are emptied last.
     """
-    rows = df.where(F.col(DAY_COLUMN) == F.lit(format_day(day)).cast("date")).drop(DAY_COLUMN)
-    write_table(rows, day_folder(root, day), partition_by=sub_partitions, overwrite="static")
+    partition_by = (DAY_COLUMN, *sub_partitions)
+    check_layout(spark, root, partition_by)
+    old = data_files(spark, day_folder(root, day))
+    rows = df.where(F.col(DAY_COLUMN) == F.lit(format_day(day)).cast("date"))
+    write_table(rows, root, partition_by=partition_by, overwrite="dynamic")
+    for folder in {name.rpartition("/")[0] for name in old & data_files(spark, day_folder(root, day))}:
+        _empty_folder(spark, folder)
 
 
-def replace_days(df: DataFrame, root: str) -> None:
+def replace_days(df: DataFrame, root: str, sub_partitions: Sequence[str] = ()) -> None:
     """Replace every day present in ``df`` in one job; days absent from ``df`` survive.
 
     Rows without a day must be removed first (see ``emberlake.operators.transforms``).
     """
-    write_table(df, root, partition_by=DEFAULT_PARTITION_BY, overwrite="dynamic")
+    spark, partition_by = df.sparkSession, (DAY_COLUMN, *sub_partitions)
+    check_layout(spark, root, partition_by)
+    days = [r[0] for r in df.select(DAY_COLUMN).distinct().collect()] if sub_partitions else []
+    old = {name for day in days for name in data_files(spark, day_folder(root, day))}
+    write_table(df, root, partition_by=partition_by, overwrite="dynamic")
+    left = {name for day in days for name in data_files(spark, day_folder(root, day))}
+    for folder in {name.rpartition("/")[0] for name in old & left}:
+        _empty_folder(spark, folder)
+
+
+def _empty_folder(spark: SparkSession, folder: str) -> None:
+    empty = spark.createDataFrame([], stored_schema()).drop(DAY_COLUMN)
+    write_table(empty, folder, partition_by=(), overwrite="static")
 
 
 def clear_day(spark: SparkSession, root: str, day) -> None:
     """Leave a day of the stored copy without rows (its folder keeps only a commit marker)."""
-    empty = spark.createDataFrame([], stored_schema()).drop(DAY_COLUMN)
-    write_table(empty, day_folder(root, day), partition_by=(), overwrite="static")
+    _empty_folder(spark, day_folder(root, day))
 
 
 def read_day_folders(spark: SparkSession, root: str, schema=None) -> DataFrame:

@@ -28,10 +28,12 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Distinct pages with ``elements`` (each array element's JSON text) and ``parseable``.
 
-    A page is parseable when its status is 200 and its body is a JSON array.
+    A page is parseable when its status is 200 and its body is one strict JSON array: read as the
+    value of a field, it may neither end early nor be followed by anything.
     """
     body = F.col("body")
-    elements = F.from_json(body, "array<string>")
+    wrapped = F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), "a array<string>", {"allowSingleQuotes": "false"})
+    elements = wrapped["a"]
     is_array = F.json_array_length(body).isNotNull() & elements.isNotNull()
     parseable = (F.col("http_status") == 200) & body.isNotNull() & F.coalesce(is_array, F.lit(False))
     return (distinct_pages(pages)

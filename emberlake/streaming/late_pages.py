@@ -1,11 +1,10 @@
 """Routing fetch pages that arrive too late for the daily counts to a side table.
 
 A status-200 page is late when it was fetched more than ``late_after_days`` days after 00:00 of
-the day it asks for. The stream is bounded in event time by a watermark on ``fetched_at``:
-copies of a page (logged twice under one page id) are dropped within that bound. The state
-holds only page ids and fetch times, so a generous bound (30 days of log disorder) stays
-small while tolerating pages that are logged well out of fetch order. The side table is a file sink whose commit log, together with
-the checkpoint, makes a restart neither lose nor repeat pages.
+the day it asks for. Each page is judged on its own event time, so the stream keeps no state and no
+page is dropped, in whatever order the log's files arrive. Pages logged twice under one page id are
+written twice and read once. The side table is a file sink whose commit log, together with the
+checkpoint, makes a restart neither lose nor repeat pages.
 """
 
 from __future__ import annotations
@@ -20,13 +19,10 @@ LATE_SCHEMA = ("page_id bigint, run_id bigint, request_day string, fetched_at ti
                "lateness_hours double")
 
 
-def late_pages(pages: DataFrame, late_after_days: int = 3, disorder: str = "30 days") -> DataFrame:
+def late_pages(pages: DataFrame, late_after_days: int = 3) -> DataFrame:
     """Late status-200 pages with their lateness in hours past the end of the requested day."""
     day_start = F.col("request_day").try_cast("date").cast("timestamp_ntz")
-    # Watermarks need a zoned timestamp; the zone-less fetch time is read in the session zone.
-    timed = pages.withColumn("event_time", F.col("fetched_at").cast("timestamp"))
-    deduped = timed.withWatermark("event_time", disorder).dropDuplicatesWithinWatermark(["page_id"])
-    late = deduped.where((F.col("http_status") == 200)
+    late = pages.where((F.col("http_status") == 200)
                          & (F.col("fetched_at") > day_start + F.expr(f"INTERVAL {int(late_after_days)} DAYS")))
     lateness = F.timestamp_diff("MICROSECOND", day_start + F.expr("INTERVAL 1 DAY"),
                                 F.col("fetched_at")).cast("double") / F.lit(3.6e9)
@@ -49,7 +45,7 @@ def run_late_pages(spark: SparkSession, source_path: str, work_dir: str,
 
 
 def read_late_pages(spark: SparkSession, side: str) -> DataFrame:
-    """The side table of late pages (only files the sink committed)."""
+    """The side table of late pages, each page id once (only files the sink committed)."""
     if not path_exists(spark, side):
         return spark.createDataFrame([], LATE_SCHEMA)
-    return spark.read.schema(LATE_SCHEMA).parquet(side)
+    return spark.read.schema(LATE_SCHEMA).parquet(side).dropDuplicates(["page_id"])

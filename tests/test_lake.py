@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from emberlake.operators.diff import source_side
 from emberlake.plans import loads
+from emberlake.sources import lake as lake_module
 from emberlake.sources.feed import TableFeed
 from emberlake.sources.lake import (
     read_day_folders, read_table, replace_day, replace_days, stage, write_table,
@@ -49,14 +50,42 @@ def test_replace_day_with_nothing_empties_it(spark, scratch, lake):
     assert ids(read_table(spark, lake)) == ["c"]
 
 
-def test_replace_day_with_sub_partitions_drops_vanished_folders(spark, scratch):
+def test_replace_day_with_sub_partitions_drops_rows_of_vanished_folders(spark, scratch):
     root = str(scratch / "copy")
     rows = staged(spark, scratch, [A, B, C])
     replace_day(spark, rows, root, DAY1, sub_partitions=["neighborhood_district", "battalion"])
     only_a = stage(spark, source_side(raw_frame(spark, [A])), str(scratch / "staging-2"))
     replace_day(spark, only_a, root, DAY1, sub_partitions=["neighborhood_district", "battalion"])
-    folders = sorted(p.name for p in (scratch / "copy" / f"incident_day={DAY1}").iterdir() if p.is_dir())
-    assert folders == ["neighborhood_district=North"]
+    assert [r[0] for r in read_table(spark, root).select("neighborhood_district").distinct().collect()] == ["North"]
+    assert ids(read_table(spark, root)) == ["a"]
+
+
+def test_history_with_sub_partitions_replaces_whole_days(spark, scratch):
+    root, folders = str(scratch / "copy"), ["neighborhood_district", "battalion"]
+    for records in ([A, B, C], [A]):
+        loads.load_history(spark, TableFeed(raw_frame(spark, records)), root, sub_partitions=folders)
+    assert ids(read_table(spark, root)) == ["a", "c"]
+
+
+def test_other_layout_is_refused_before_writing(spark, lake):
+    with pytest.raises(ValueError, match="partitioned by"):
+        loads.load_day(spark, TableFeed(raw_frame(spark, [A])), lake, DAY1, sub_partitions=["battalion"])
+    assert ids(read_table(spark, lake)) == ["a", "b", "c"]
+
+
+def test_error_while_writing_keeps_the_old_day_and_the_staged_rows(spark, lake, monkeypatch):
+    broken = F.udf(lambda v: 1 / 0, "string")
+    write = lake_module.write_table
+
+    def failing(df, root, **options):
+        write(df.withColumn("id", broken("id")) if root == lake else df, root, **options)
+
+    kept = []
+    monkeypatch.setattr(loads, "remove_own_folder", lambda spark, folder: kept.append(folder))
+    monkeypatch.setattr(lake_module, "write_table", failing)
+    with pytest.raises(Exception, match="ZeroDivision"):
+        loads.load_day(spark, TableFeed(raw_frame(spark, [A])), lake, DAY1)
+    assert ids(read_table(spark, lake)) == ["a", "b", "c"] and not kept
 
 
 def test_load_history_keeps_absent_days(spark, lake):

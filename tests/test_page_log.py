@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberlake.sources import page_log
+from emberlake.sources.feed import NoCompleteRun, PageLogFeed
 from emberlake.streaming.page_stream import PAGE_LOG_SCHEMA
 from tests import brute
 
@@ -86,3 +87,19 @@ def test_daily_counts_match_plain_reading(spark, data_root, scale):
            for r in day_counts(spark.read.parquet(f"{tables}/feed_pages.parquet"))
            .where(~F.col("is_marker")).collect()}
     assert got == want
+
+
+def test_only_one_strict_array_is_parseable(spark):
+    # Made-up bodies: the first three are whole arrays, the others are damaged.
+    bodies = ["[]", '[{"id": "1"}]', ' [{"a": [1, "]"]}] ', '[{"id":"1"}] x', '[{"id":"1"}]]', "[{'id':'1'}]", '{"id":"1"}', '[{"id":', "", "x"]
+    t = dt.datetime(2024, 1, 2)
+    pages = spark.createDataFrame([(i, 1, t, "2024-01-01", i, 1, 200, b) for i, b in enumerate(bodies)], PAGE_LOG_SCHEMA)
+    good = {r.page_id for r in page_log.parsed_pages(pages).where("parseable").collect()}
+    assert good == {0, 1, 2}
+
+
+def test_load_from_log_needs_a_complete_run_and_keeps_to_its_day(spark):
+    pages = made_up_pages(spark)
+    with pytest.raises(NoCompleteRun):
+        PageLogFeed(pages).records(spark, "2024-01-02")
+    assert sorted(r.id for r in PageLogFeed(pages).records(spark).collect()) == ["1", "2", "3", "9"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emberlake.streaming.daily_counts import day_counts, run_daily_counts
 from emberlake.streaming.late_pages import run_late_pages
+from emberlake.streaming.page_stream import PAGE_LOG_SCHEMA
 from tests import brute
 
 
@@ -66,3 +67,16 @@ def test_late_pages_resume_without_loss_or_repeats(spark, data_root, scratch, sc
     want = batch_late(tables)
     assert {r.page_id: (r.run_id, r.request_day, r.fetched_at, pytest.approx(r.lateness_hours)) for r in rows} == {
         k: (v[0], v[1], v[2], pytest.approx(v[3])) for k, v in want.items()}
+
+
+def test_late_pages_in_any_order_of_files(spark, scratch):
+    # Made-up log: every page of 240 days is fetched late, and the files come in no order.
+    start = dt.datetime(2024, 1, 1)
+    log = scratch / "log"
+    log.mkdir()
+    rows = [(i, i, start + dt.timedelta(days=i + 9), f"{start + dt.timedelta(days=i):%Y-%m-%d}", 0, 50, 200, "[]") for i in range(240)]
+    for n in range(60):
+        part = [rows[(i * 77) % 240] for i in range(4 * n, 4 * n + 4)]
+        spark.createDataFrame(part, PAGE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(str(log))
+    got = run_late_pages(spark, str(log), str(scratch / "work"))
+    assert sorted(r.page_id for r in got.collect()) == list(range(240))
