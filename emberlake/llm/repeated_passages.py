@@ -18,21 +18,23 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRAM = 16
-
-
 def runs(text: bytes, length: int, loops: bool = False) -> list[tuple[int, int, int, bool]]:
     """(first, last, key, loop): the strings that start from ``first`` to ``last`` share their key.
 
-    If asked for, ``loop`` says whether the key's gram occurs in the run again, as it does wherever
+    Keys hash grams of a sixth to a third of the length, long enough that common phrases do not
+    bring strangers together. If asked for, ``loop`` says whether the key's gram occurs in the run again, as it does wherever
     two of its strings are equal.
     """
     if len(text) < length:
         return []
-    words = sliding_window_view(np.frombuffer(text, np.uint8), 8).copy().view("<u8")[:, 0]
-    low = (words[:8 - GRAM] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[GRAM - 8:] * np.uint64(0xC2B2AE3D27D4EB4F))
-    low = (low ^ (low >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-    grams, width, step = low, length - GRAM + 1, 1
+    low, gram = sliding_window_view(np.frombuffer(text, np.uint8), 8).copy().view("<u8")[:, 0], 8
+    while True:
+        low = (low ^ (low >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+        if 6 * gram > length:
+            break
+        low = (low[:-gram] * np.uint64(0x9E3779B97F4A7C15)) ^ (low[gram:] * np.uint64(0xC2B2AE3D27D4EB4F))
+        gram *= 2
+    grams, width, step = low, length - gram + 1, 1
     while 2 * step <= width:
         low = np.minimum(low[:-step], low[step:])
         step *= 2
@@ -66,7 +68,7 @@ def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
             break
         open_ = order[slots]
         group, after = rank[open_], rank[open_ + step]
-        by = np.lexsort((after, group))
+        by = np.argsort(group * (len(text) + 1) + after + 1)
         open_, group, after = open_[by], group[by], after[by]
         order[slots] = open_
         new = np.concatenate([[True], (group[1:] != group[:-1]) | (after[1:] != after[:-1])])
@@ -75,39 +77,42 @@ def suffix_array(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     return order, rank[:len(text)]
 
 
-def common_prefixes(text: bytes, order: np.ndarray, most: int) -> np.ndarray:
-    """For each position, how many bytes (up to ``most``) it shares with the one before it in order.
+def common_prefixes(text: bytes, order: np.ndarray, most: int, wanted: np.ndarray) -> np.ndarray:
+    """How many bytes (up to ``most``) each ``wanted`` position shares with the one before it in order.
 
-    A position shares at least one byte less than the position to its left did, unless that one
-    shared ``most``: positions that are equal so far are in no order.
+    Going from left to right, a position shares at least one byte less than its left neighbour did,
+    unless that one shared ``most``: positions that are equal so far are in no order.
     """
     before = np.full(len(text), -1)
     before[order[1:]] = order[:-1]
-    shared, out, end = 0, np.zeros(len(text), np.int32), len(text)
-    for i, j in enumerate(before.tolist()):
-        if j < 0:
-            shared = 0
+    places = np.flatnonzero(wanted & (before >= 0))
+    shared, last, end, out = 0, -2, len(text), np.zeros(len(text), np.int32)
+    found = []
+    for i, j in zip(places.tolist(), before[places].tolist()):
+        if text[i:i + most] == text[j:j + most] and max(i, j) + most <= end:
+            found.append(most)
+            last = -2
             continue
+        shared = max(0, shared - 1) if last == i - 1 else 0
         top = min(most, end - max(i, j))
-        if top == most and text[i:i + most] == text[j:j + most]:
-            out[i], shared = most, 0
-            continue
         while shared < top and text[i + shared] == text[j + shared]:
             shared += 1
-        out[i] = shared
-        shared = max(0, shared - 1)
+        found.append(shared)
+        last = i
+    out[places] = found
     return out
 
 
 def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     """Where in each text strings of ``length`` start that also start elsewhere in ``texts``."""
     joined = b"".join(texts)
-    order, _ = suffix_array(np.frombuffer(joined, np.uint8), length)
+    order, rank = suffix_array(np.frombuffer(joined, np.uint8), length)
     begins = np.cumsum([0, *map(len, texts)])
     inside = np.zeros(len(joined), bool)  # strings that do not run over the end of their text
     for a, b in zip(begins, begins[1:]):
         inside[a:max(a, b - length + 1)] = True
-    linked = common_prefixes(joined, order, length)[order] >= length
+    crowded = np.bincount(rank, minlength=len(joined))[rank] > 1  # others stand alone in the order
+    linked = common_prefixes(joined, order, length, crowded)[order] >= length
     group = np.cumsum(~linked)
     members = np.bincount(group[inside[order]], minlength=len(joined) + 1)
     found = np.zeros(len(joined), bool)
@@ -131,7 +136,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
     """Per row: ``doc_id``, ``n_bytes``, the removed ``spans`` of bytes [start, end) and what is
     ``kept``, as bytes.
 
-    A byte goes if a string of ``length`` bytes (at least 16) that covers it also starts anywhere
+    A byte goes if a string of ``length`` bytes (at least 8) that covers it also starts anywhere
     else in the corpus, in the same text or another; strings never reach from one text into the next,
     and all are judged on the input. Null texts are empty. Repeated rows count as often as they occur,
     so each of them loses all it can.
