@@ -1,8 +1,9 @@
 """Routing fetch pages that arrive too late for the daily counts to a side table.
 
 A status-200 page is late when it was fetched more than ``late_after_days`` days after 00:00 of
-the day it asks for. Each page is judged on its own event time, so the stream keeps no state and no
-page is dropped, in whatever order the log's files arrive. Pages logged twice under one page id are
+the day it asks for. The stream is bounded in event time by a watermark on ``fetched_at``, but each
+page is judged on its own: no state is kept that pages behind the watermark could miss, so none is
+dropped, in whatever order the log's files arrive. Pages logged twice under one page id are
 written twice and read once. The side table is a file sink whose commit log, together with the
 checkpoint, makes a restart neither lose nor repeat pages.
 """
@@ -19,10 +20,12 @@ LATE_SCHEMA = ("page_id bigint, run_id bigint, request_day string, fetched_at ti
                "lateness_hours double")
 
 
-def late_pages(pages: DataFrame, late_after_days: int = 3) -> DataFrame:
+def late_pages(pages: DataFrame, late_after_days: int = 3, disorder: str = "30 days") -> DataFrame:
     """Late status-200 pages with their lateness in hours past the end of the requested day."""
     day_start = F.col("request_day").try_cast("date").cast("timestamp_ntz")
-    late = pages.where((F.col("http_status") == 200)
+    # Watermarks need a zoned timestamp; the zone-less fetch time is read in the session zone.
+    timed = pages.withColumn("event_time", F.col("fetched_at").cast("timestamp")).withWatermark("event_time", disorder)
+    late = timed.where((F.col("http_status") == 200)
                          & (F.col("fetched_at") > day_start + F.expr(f"INTERVAL {int(late_after_days)} DAYS")))
     lateness = F.timestamp_diff("MICROSECOND", day_start + F.expr("INTERVAL 1 DAY"),
                                 F.col("fetched_at")).cast("double") / F.lit(3.6e9)
