@@ -1,8 +1,8 @@
 """Comparing the source with the stored copy as multisets of whole rows.
 
-Both sides are tagged and stacked, then grouped by every field: each group is one distinct
-row with how often it occurs on each side. This is exact (no hashing shortcuts), needs one
-shuffle, and map-side partial aggregation folds repeated rows before they travel.
+Each row is reduced to a SHA-256 digest of all its fields where it is read, so that only a day or
+an id, the digest and counts cross the network. Repeated rows are folded before they travel, and
+grouping by digest first spreads a day or an id that holds much of the table over many tasks.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberlake.operators.transforms import storable, typed
+from emberlake.operators.transforms import row_digest, storable, typed
 from emberlake.sources.schema import DAY_COLUMN, FIELD_NAMES
 
 
@@ -19,18 +19,17 @@ def source_side(raw: DataFrame) -> DataFrame:
     return storable(typed(raw))
 
 
-def tagged_groups(source: DataFrame, stored: DataFrame, with_day: bool) -> DataFrame:
-    """Distinct rows with ``src`` and ``dst`` occurrence counts (optionally keyed by day too)."""
-    keys = ([DAY_COLUMN] if with_day else []) + FIELD_NAMES
-    both = (source.select(*keys, F.lit(1).alias("src"), F.lit(0).alias("dst"))
-            .unionByName(stored.select(*keys, F.lit(0).alias("src"), F.lit(1).alias("dst"))))
-    return both.groupBy(*keys).agg(F.sum("src").cast("bigint").alias("src"),
-                                   F.sum("dst").cast("bigint").alias("dst"))
+def tagged_groups(source: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Distinct rows as ``key`` and ``digest``, with ``src`` and ``dst`` occurrence counts."""
+    both = (source.select(key, row_digest().alias("digest"), F.lit(1).alias("src"), F.lit(0).alias("dst"))
+            .unionByName(stored.select(key, row_digest().alias("digest"), F.lit(0).alias("src"), F.lit(1).alias("dst"))))
+    return both.groupBy(key, "digest").agg(F.sum("src").cast("bigint").alias("src"),
+                                           F.sum("dst").cast("bigint").alias("dst"))
 
 
 def sync_plan(source: DataFrame, stored: DataFrame) -> DataFrame:
     """Per day with rows on either side: keep, replace, add or remove, and the row counts."""
-    days = tagged_groups(source, stored, with_day=True).groupBy(F.col(DAY_COLUMN).alias("day")).agg(
+    days = tagged_groups(source, stored, DAY_COLUMN).groupBy(F.col(DAY_COLUMN).alias("day")).agg(
         F.sum("src").cast("bigint").alias("source_rows"),
         F.sum("dst").cast("bigint").alias("stored_rows"),
         F.max((F.col("src") != F.col("dst")).cast("int")).alias("_differs"))
@@ -43,7 +42,7 @@ def sync_plan(source: DataFrame, stored: DataFrame) -> DataFrame:
 
 def row_diff(source: DataFrame, stored: DataFrame) -> DataFrame:
     """Ids whose source and stored rows differ as multisets, with a status and row counts."""
-    per_id = tagged_groups(source, stored, with_day=False).groupBy("id").agg(
+    per_id = tagged_groups(source, stored, "id").groupBy("id").agg(
         F.sum("src").cast("bigint").alias("source_rows"),
         F.sum("dst").cast("bigint").alias("stored_rows"),
         F.max((F.col("src") != F.col("dst")).cast("int")).alias("_differs"))
@@ -56,17 +55,19 @@ def row_diff(source: DataFrame, stored: DataFrame) -> DataFrame:
 
 def changed_columns(source: DataFrame, stored: DataFrame) -> DataFrame:
     """For ids with one distinct source row and one different stored row: the fields that differ."""
-    groups = tagged_groups(source, stored, with_day=False)
-    row = F.struct(*FIELD_NAMES)
-    per_id = groups.groupBy("id").agg(
-        F.count(F.when(F.col("src") > 0, 1)).alias("_src_versions"),
-        F.count(F.when(F.col("dst") > 0, 1)).alias("_dst_versions"),
-        F.count(F.when((F.col("src") > 0) & (F.col("dst") > 0), 1)).alias("_shared"),
-        F.first(F.when(F.col("src") > 0, row), ignorenulls=True).alias("a"),
-        F.first(F.when(F.col("dst") > 0, row), ignorenulls=True).alias("b"))
-    pairs = per_id.where((F.col("_src_versions") == 1) & (F.col("_dst_versions") == 1)
-                         & (F.col("_shared") == 0))
+    changed = tagged_groups(source, stored, "id").groupBy("id").agg(
+        F.count(F.when(F.col("src") > 0, 1)).alias("source_versions"),
+        F.count(F.when(F.col("dst") > 0, 1)).alias("stored_versions"),
+        F.count(F.when((F.col("src") > 0) & (F.col("dst") > 0), 1)).alias("shared")).where(
+        "source_versions = 1 AND stored_versions = 1 AND shared = 0").select(F.col("id").alias("changed_id"))
+
+    def version(rows: DataFrame, name: str) -> DataFrame:
+        """The full row of each changed id; its repeats are equal."""
+        found = rows.join(changed, F.col("id").eqNullSafe(F.col("changed_id")), "left_semi")
+        return found.dropDuplicates(["id"]).select(F.col("id").alias(f"{name}_id"), F.struct(*FIELD_NAMES).alias(name))
+
+    pairs = version(source, "a").join(version(stored, "b"), F.col("a_id").eqNullSafe(F.col("b_id")))
     differing = F.array(*[
         F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in FIELD_NAMES
     ])
-    return pairs.select("id", F.explode(F.filter(differing, lambda v: v.isNotNull())).alias("column_name"))
+    return pairs.select(F.col("a_id").alias("id"), F.explode(F.filter(differing, lambda v: v.isNotNull())).alias("column_name"))

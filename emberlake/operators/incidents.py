@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.dates import hours_between, minutes_between, month_start, wall_clock
 from emberlake.functions.geo import EARTH_RADIUS_KM, haversine_km, latitude, longitude, usable_point
 from emberlake.functions.text import address_key, clean_station_area, situation_category, strip, zip5
-from emberlake.operators.calendar import bounds, zero_filled
+from emberlake.operators.calendar import zero_filled
 from emberlake.session import checkpoint_root
 from emberlake.sources.schema import DAY_COLUMN
 
@@ -41,8 +41,9 @@ def response_minutes(df: DataFrame) -> DataFrame:
 def approx_distinct_incidents(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct incident numbers per month and neighborhood district.
 
-    Each group keeps a mergeable HLL sketch (some kilobytes whatever the group's size, with a standard error below 1%); its
-    small-cardinality mode stores the hashed values themselves, so small groups come out exact.
+    Each group keeps a mergeable HLL sketch (some kilobytes whatever the group's size, with a
+    standard error below 1%); its small-cardinality mode stores the hashed values themselves, so
+    small groups come out exact.
     """
     return (df.groupBy(month_start(_day()).alias("month_start"), "neighborhood_district")
             .agg(F.hll_sketch_agg(F.col("incident_number"), lg_config_k).alias("sketch"))
@@ -70,8 +71,7 @@ def daily_count_anomalies(df: DataFrame, window_days: int = 28, threshold: float
     the trailing window runs over a few thousand rows.
     """
     counts = df.groupBy(_day().alias("day"), F.lit(1).alias("city")).agg(F.count(F.lit(1)).alias("rows"))
-    lo, hi = bounds(df, _day())
-    daily = zero_filled(counts, ["city"], "day", lo, hi)
+    daily = zero_filled(counts, ["city"], "day")
     w = Window.partitionBy("city").orderBy("day")
     trailing = w.rowsBetween(-window_days, -1)
     scored = (daily
@@ -105,8 +105,7 @@ def month_over_month(df: DataFrame) -> DataFrame:
     """Monthly rows per district over every month in range, with the change from the month before."""
     counts = df.groupBy("neighborhood_district", month_start(_day()).alias("month_start")).agg(
         F.count(F.lit(1)).alias("rows"))
-    lo, hi = bounds(df, month_start(_day()))
-    monthly = zero_filled(counts, ["neighborhood_district"], "month_start", lo, hi,
+    monthly = zero_filled(counts, ["neighborhood_district"], "month_start",
                           step="interval 1 month")
     w = Window.partitionBy("neighborhood_district").orderBy("month_start")
     prev = F.lag("rows").over(w)
@@ -117,8 +116,7 @@ def month_over_month(df: DataFrame) -> DataFrame:
 def year_over_year(df: DataFrame) -> DataFrame:
     """Yearly rows per battalion over every year in range, with the relative change."""
     counts = df.groupBy("battalion", _year()).agg(F.count(F.lit(1)).alias("rows"))
-    lo, hi = bounds(df, F.year(_day()))
-    yearly = zero_filled(counts, ["battalion"], "year", lo, hi)
+    yearly = zero_filled(counts, ["battalion"], "year")
     w = Window.partitionBy("battalion").orderBy("year")
     return (yearly.withColumn("year", F.col("year").cast("int"))
             .withColumn("prev_rows", F.lag("rows").over(w))
@@ -129,8 +127,7 @@ def year_over_year(df: DataFrame) -> DataFrame:
 def rolling_7day(df: DataFrame, days: int = 7) -> DataFrame:
     """Daily rows per district over every day in range, with a trailing calendar-day total."""
     counts = df.groupBy("neighborhood_district", _day().alias("day")).agg(F.count(F.lit(1)).alias("rows"))
-    lo, hi = bounds(df, _day())
-    daily = zero_filled(counts, ["neighborhood_district"], "day", lo, hi)
+    daily = zero_filled(counts, ["neighborhood_district"], "day")
     # The grid has every calendar day, so a row frame is a calendar frame.
     w = Window.partitionBy("neighborhood_district").orderBy("day").rowsBetween(-(days - 1), 0)
     return daily.withColumn("rows_7d", F.sum("rows").over(w).cast("bigint"))

@@ -12,6 +12,7 @@ from emberlake.functions.casts import whole_number
 from emberlake.functions.dates import row_day, wall_clock
 from emberlake.functions.geo import latitude, longitude, usable_point
 from emberlake.functions.text import clean_battalion, clean_district, clean_station_area, strip
+from emberlake.operators.transforms import row_digest
 from emberlake.sources.schema import FIELD_NAMES, INT_FIELDS
 
 
@@ -60,8 +61,8 @@ def cast_failures(df: DataFrame) -> DataFrame:
 
 
 def row_copies(df: DataFrame) -> DataFrame:
-    """Each distinct row (all 62 fields) with how often it occurs."""
-    return df.groupBy(*FIELD_NAMES).agg(F.count(F.lit(1)).alias("copies"))
+    """Each distinct row (all 62 fields) as its id and digest, with how often it occurs."""
+    return df.groupBy("id", row_digest().alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from emberlake.functions.casts import cast_ints
 from emberlake.functions.dates import day_key, format_day, row_day
 from emberlake.functions.text import empty_to_null
+from emberlake.session import fresh_folder
 from emberlake.sources.schema import DAY_COLUMN, FIELD_NAMES, INT_FIELDS, raw_schema
 
 # Dimensions whose empty text is stored as null.
@@ -39,6 +40,11 @@ def typed(df: DataFrame) -> DataFrame:
     return out.select(*FIELD_NAMES, row_day(F.col("incident_date")).alias(DAY_COLUMN))
 
 
+def row_digest() -> Column:
+    """A SHA-256 digest of all 62 fields, which tells null from empty text."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*FIELD_NAMES)), 256))
+
+
 def storable(df: DataFrame) -> DataFrame:
     """Typed rows that have a day and can be stored."""
     return df.where(F.col(DAY_COLUMN).isNotNull())
@@ -75,8 +81,24 @@ def union_batches(frames: Sequence[DataFrame], by_name: bool = False) -> DataFra
 
 
 def page(df: DataFrame, order_by: Sequence[str], offset: int, limit: int) -> DataFrame:
-    """Rows ``offset`` .. ``offset + limit - 1`` of ``df`` in a total order on ``order_by``."""
-    return df.orderBy(*order_by).offset(offset).limit(limit)
+    """Rows ``offset`` .. ``offset + limit - 1`` of ``df`` in a total order on ``order_by``.
+
+    The rows are written once in ranges of that order. Counting the ranges tells which of them hold
+    the page, and only those are read and sorted, however deep the page lies.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, "ranges")
+    (df.repartitionByRange(*order_by).withColumn("range_no", F.spark_partition_id()).write.parquet(folder))
+    ranges = spark.read.parquet(folder)
+    before, skipped, holding = 0, 0, []
+    for range_no, rows in sorted(map(tuple, ranges.groupBy("range_no").count().collect())):
+        if before + rows <= offset:
+            skipped += rows
+        elif before < offset + limit:
+            holding.append(range_no)
+        before += rows
+    found = ranges.where(F.col("range_no").isin(holding)).select(*df.columns)
+    return found.orderBy(*order_by).offset(offset - skipped).limit(limit)
 
 
 def load_summary(df: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlake.plans.tables import fetch_pages
+from emberlake.operators import record_history
+from emberlake.plans.tables import backfill_pages, fetch_pages
 from emberlake.sources import page_log
 from emberlake.sources.lake import write_table
 
@@ -36,3 +37,13 @@ def feed_page_quarantine(spark: SparkSession, tables_dir: str, side_table: str |
     pages = page_log.quarantined_pages(fetch_pages(spark, tables_dir))
     write_table(pages, target, partition_by=(), sort_by=("page_id",), overwrite="static")
     return spark.read.schema(pages.schema).parquet(target)
+
+
+def record_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each version of a record that the fetches of its day showed, and from when to when."""
+    return record_history.record_versions([fetch_pages(spark, tables_dir), backfill_pages(spark, tables_dir)])
+
+
+def expected_final_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents seen so far per fetched day, and how many to expect once late records are in."""
+    return record_history.expected_final_counts([fetch_pages(spark, tables_dir), backfill_pages(spark, tables_dir)])

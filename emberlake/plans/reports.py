@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.operators import incidents as ops
+from emberlake.operators import places, staffing
 from emberlake.operators import summarize as summ
 from emberlake.plans.tables import fire_stations, stored_rows
 from emberlake.sources.lake import write_table
@@ -214,6 +215,21 @@ def nearest_station_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.nearest_station_distance(stored_rows(spark, tables_dir), fire_stations(spark, tables_dir))
 
 
+def fire_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Series of fires close in place and time, for arson investigation."""
+    return places.fire_series(stored_rows(spark, tables_dir))
+
+
+def locate_unmapped_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A location for each row without a usable point: its address's, else its station's."""
+    return places.locate_unmapped(stored_rows(spark, tables_dir), fire_stations(spark, tables_dir))
+
+
+def station_overcommitment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and month: most incidents open at once, and minutes with more than its engines."""
+    return staffing.station_overcommitment(stored_rows(spark, tables_dir), fire_stations(spark, tables_dir))
+
+
 def grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per 0.01-degree grid cell."""
     return ops.grid_density(stored_rows(spark, tables_dir))

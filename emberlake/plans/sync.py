@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberlake.operators import diff
+from emberlake.operators import diff, report_model
 from emberlake.plans.tables import source_rows, stored_rows
 
 
@@ -22,3 +22,10 @@ def changed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For records stored in an earlier version, the fields that changed at the source."""
     return diff.changed_columns(diff.source_side(source_rows(spark, tables_dir)),
                                 stored_rows(spark, tables_dir))
+
+
+def refresh_report_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily totals per district and battalion, built from the copy and refreshed to the source."""
+    stored = stored_rows(spark, tables_dir)
+    model = report_model.written(report_model.daily_totals(stored))
+    return report_model.refreshed(model, stored, diff.source_side(source_rows(spark, tables_dir)))

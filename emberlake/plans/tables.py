@@ -28,6 +28,11 @@ def fetch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "feed_pages")
 
 
+def backfill_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log of pages that later refetches returned."""
+    return table(spark, tables_dir, "backfill_pages")
+
+
 def lake_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The object listing of the store that holds the stored copy."""
     return table(spark, tables_dir, "lake_objects")

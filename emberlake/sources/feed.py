@@ -55,7 +55,7 @@ class PageLogFeed:
     def records(self, spark: SparkSession, day=None) -> DataFrame:
         pages = self.pages
         if day is not None:
-            pages = pages.where(F.col("request_day") == format_day(day))
+            pages = page_log.parse_once(pages.where(F.col("request_day") == format_day(day)))
             if page_log.latest_complete_runs(pages).isEmpty():
                 raise NoCompleteRun(f"no complete fetch run for {format_day(day)}")
         rows = page_log.run_records(pages)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.operators.transforms import conform
+from emberlake.session import fresh_folder
 from emberlake.sources.schema import FIELD_NAMES
 
 ELEMENTS = "elements"
@@ -25,66 +26,82 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["page_id"])
 
 
-def parsed_pages(pages: DataFrame) -> DataFrame:
-    """Distinct pages with ``elements`` (each array element's JSON text) and ``parseable``.
+def parsed_rows(pages: DataFrame) -> DataFrame:
+    """Logged rows with ``parseable``, ``elements`` (each record's JSON text) and ``n`` for the body.
 
     A page is parseable when its status is 200 and its body is one strict JSON array: read as the
-    value of a field, it may neither end early nor be followed by anything.
+    value of a field, it may neither end early nor be followed by anything. Rows that were parsed
+    before are returned as they are.
     """
+    if ELEMENTS in pages.columns:
+        return pages
     body = F.col("body")
     wrapped = F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), "a array<string>", {"allowSingleQuotes": "false"})
     elements = wrapped["a"]
     is_array = F.json_array_length(body).isNotNull() & elements.isNotNull()
     parseable = (F.col("http_status") == 200) & body.isNotNull() & F.coalesce(is_array, F.lit(False))
-    return (distinct_pages(pages)
-            .withColumn("parseable", parseable)
-            .withColumn(ELEMENTS, F.when(F.col("parseable"), elements)))
+    return (pages.withColumn("parseable", F.coalesce(parseable, F.lit(False)))
+            .withColumn(ELEMENTS, F.when(F.col("parseable"), elements))
+            .withColumn("n", F.when(F.col("parseable"), F.size(ELEMENTS))).drop("body"))
+
+
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Distinct pages, parsed."""
+    return distinct_pages(parsed_rows(pages))
+
+
+def parse_once(pages: DataFrame) -> DataFrame:
+    """The parsed rows, written to the shared checkpoint folder and numbered in ``row``.
+
+    Choosing runs and pages then reads only the small columns, and records are read from just the
+    rows chosen, without parsing or shuffling a body again.
+    """
+    if "row" in pages.columns:
+        return pages
+    folder = fresh_folder(pages.sparkSession, "parsed-pages")
+    parsed_rows(pages).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
+    return pages.sparkSession.read.parquet(folder)
 
 
 def quarantined_pages(pages: DataFrame) -> DataFrame:
     """Pages a load must never read: failed requests and bodies that are not a JSON array."""
-    p = parsed_pages(pages)
     reason = (F.when(F.col("http_status") != 200, F.lit("fetch_failed"))
               .when(~F.col("parseable"), F.lit("malformed")))
-    return (p.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("page_id", "run_id", "request_day", "reason"))
-
-
-def latest_pages(pages: DataFrame) -> DataFrame:
-    """For each run and offset, its latest parseable status-200 page, with ``n`` records."""
-    p = parsed_pages(pages).where(F.col("parseable"))
-    w = Window.partitionBy("run_id", "page_offset").orderBy(F.col("fetched_at").desc(),
-                                                            F.col("page_id").desc())
-    return (p.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
-            .withColumn("n", F.size(ELEMENTS)))
+    return distinct_pages(parsed_rows(pages).select("page_id", "run_id", "request_day", reason.alias("reason"))
+                          .where(F.col("reason").isNotNull()))
 
 
 def run_status(pages: DataFrame) -> DataFrame:
-    """Per run: request day, page limit, pages, failed requests, records, first fetch, complete."""
-    # Counting pages needs no bodies, so this branch reads only the small columns.
-    distinct = distinct_pages(pages.drop("body"))
-    counts = distinct.groupBy("run_id").agg(
+    """Per run: request day, page limit, pages, failed requests, records, first fetch, complete.
+
+    Bodies are reduced to their number of records where they are read, so only small rows are
+    shuffled. At each offset the latest parseable page counts (ties: higher page id).
+    """
+    small = distinct_pages(parsed_rows(pages).select(
+        "page_id", "run_id", "request_day", "page_offset", "page_limit", "http_status", "fetched_at", "parseable", "n"))
+    latest = F.max(F.when(F.col("parseable"), F.struct("fetched_at", "page_id", "n")))
+    offsets = small.groupBy("run_id", "page_offset").agg(
+        F.first("request_day").alias("request_day"), F.max("page_limit").alias("page_limit"),
+        F.count(F.lit(1)).alias("pages"), F.count(F.when(F.col("http_status") != 200, 1)).alias("failed"),
+        F.min("fetched_at").alias("first_fetched_at"), latest["n"].alias("n"))
+    runs = offsets.groupBy("run_id").agg(
         F.first("request_day").alias("request_day"),
         F.max("page_limit").alias("page_limit"),
-        F.count(F.lit(1)).alias("pages"),
-        F.count(F.when(F.col("http_status") != 200, 1)).alias("failed_requests"),
-        F.min("fetched_at").alias("first_fetched_at"))
-    latest = latest_pages(pages).groupBy("run_id").agg(
-        F.sum("n").cast("bigint").alias("records"),
+        F.sum("pages").cast("bigint").alias("pages"),
+        F.sum("failed").cast("bigint").alias("failed_requests"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("records"),
+        F.min("first_fetched_at").alias("first_fetched_at"),
         F.min(F.when(F.col("n") == 0, F.col("page_offset"))).alias("_empty_at"),
-        F.collect_list(F.when(F.col("n") > 0, F.col("page_offset"))).alias("_filled"),
-    )
-    joined = counts.join(latest, "run_id", "left")
+        F.collect_list(F.when(F.col("n") > 0, F.col("page_offset"))).alias("_filled"))
     limit = F.col("page_limit").cast("bigint")
     empty_at = F.col("_empty_at")
-    filled_before = F.size(F.filter(
-        "_filled", lambda o: (o < empty_at) & (o % limit == 0)))
+    filled_before = F.size(F.filter("_filled", lambda o: (o < empty_at) & (o % limit == 0)))
     complete = (empty_at.isNotNull() & (limit > 0) & (empty_at % limit == 0)
                 & (filled_before == empty_at / limit))
-    return joined.select(
+    return runs.select(
         "run_id", "request_day", F.col("page_limit").cast("int").alias("page_limit"),
-        "pages", "failed_requests", F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"),
-        "first_fetched_at", F.coalesce(complete, F.lit(False)).alias("complete"))
+        "pages", "failed_requests", "records", "first_fetched_at",
+        F.coalesce(complete, F.lit(False)).alias("complete"))
 
 
 def latest_complete_runs(pages: DataFrame) -> DataFrame:
@@ -104,20 +121,27 @@ def page_records(pages: DataFrame) -> DataFrame:
     return exploded.where(F.json_object_keys("record_json").isNotNull())
 
 
-def run_records(pages: DataFrame) -> DataFrame:
-    """Records of each request day's latest complete run, in the 62-field raw schema.
+def records_of(parsed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Records of the given runs in the 62-field raw schema, from pages that ``parse_once`` returned.
 
-    Only the latest page at each offset of that run counts; repeats inside a page are kept.
+    Only the latest page at each offset of a run counts; repeats inside a page are kept.
     """
-    chosen = latest_complete_runs(pages).select("run_id")
-    picked = latest_pages(pages).join(chosen, "run_id", "left_semi")
-    exploded = picked.select("run_id", "request_day", F.explode(ELEMENTS).alias("record_json"))
+    latest = (parsed.where("parseable").join(runs.select("run_id"), "run_id", "left_semi")
+              .groupBy("run_id", "page_offset").agg(F.max(F.struct("fetched_at", "page_id", "row"))["row"].alias("row")))
+    exploded = (parsed.join(latest.select("row"), "row", "left_semi")
+                .select("run_id", "request_day", F.explode(ELEMENTS).alias("record_json")))
     objects = exploded.where(F.json_object_keys("record_json").isNotNull())
     return objects.select("run_id", "request_day",
                           conform(F.col("record_json")).alias("r")).select(
         "run_id", "request_day", *[F.col(f"r.{c}").alias(c) for c in FIELD_NAMES])
 
 
+def run_records(pages: DataFrame) -> DataFrame:
+    """Records of each request day's latest complete run, in the 62-field raw schema."""
+    parsed = parse_once(pages)
+    return records_of(parsed, latest_complete_runs(parsed))
+
+
 def drift_keys(pages: DataFrame) -> DataFrame:
     """Record keys outside the declared 62 fields, with how many records carry each."""
     keys = page_records(pages).select(F.explode(F.array_distinct(
