@@ -62,7 +62,7 @@ def cast_failures(df: DataFrame) -> DataFrame:
 
 def row_copies(df: DataFrame) -> DataFrame:
     """Each distinct row (all 62 fields) as its id and digest, with how often it occurs."""
-    return df.groupBy("id", row_digest().alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
+    return df.select("id", row_digest().alias("digest")).groupBy("id", "digest").agg(F.count(F.lit(1)).alias("copies"))
 
 
 def duplicate_rows(df: DataFrame) -> DataFrame:

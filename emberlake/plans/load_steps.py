@@ -18,7 +18,7 @@ from emberlake.plans.tables import fetch_pages, source_rows, stored_rows
 from emberlake.session import fresh_folder
 from emberlake.sources import page_log
 from emberlake.sources.feed import PageLogFeed, TableFeed
-from emberlake.sources.lake import read_table, write_table
+from emberlake.sources.lake import read_day_folders, read_table, write_day_folder, write_table
 from emberlake.sources.schema import FIELD_NAMES
 
 # The source's page size.
@@ -103,6 +103,14 @@ def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, root)
 
 
+def day_folder_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest fetched day written as a folder of its own, split by date, district and battalion, read back."""
+    root, day = fresh_folder(spark, "day-folders"), latest_fetched_day(spark, tables_dir)
+    if day is not None:
+        write_day_folder(diff.source_side(feed_scan_day(spark, tables_dir, day)), root, day)
+    return read_day_folders(spark, root)
+
+
 def lake_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored copy read with its declared schema."""
     return read_table(spark, f"{tables_dir.rstrip('/')}/lake_incidents.parquet")

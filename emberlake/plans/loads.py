@@ -107,11 +107,15 @@ def mirror_sync(spark: SparkSession, feed, root: str, quarantine: str | None = N
                 sub_partitions: Sequence[str] = ()) -> LoadReport:
     """Make the stored copy equal the source: replace changed days, add new ones, drop vanished.
 
-    The day plan compares whole rows as multisets (``emberlake.operators.diff``); only the
+    A source without any row to store is taken for a failed fetch and raises, so it cannot empty the
+    copy. The day plan compares whole rows as multisets (``emberlake.operators.diff``); only the
     plan's day list reaches the driver. Changed and new days are written in one job.
     """
     run_id = uuid.uuid4().hex
     staged, counts, folder = _stage(spark, feed)
+    if not counts["rows_stored"] and not read_table(spark, root).isEmpty():
+        remove_own_folder(spark, folder)
+        raise IncompleteRead("the source returned no rows to store; the copy is left as it is")
     source = staged.where(F.col(DAY_COLUMN).isNotNull())
     plan = diff.sync_plan(source, read_table(spark, root)).where(F.col("action") != "keep")
     actions = [(r["day"], r["action"]) for r in plan.select("day", "action").collect()]

@@ -21,6 +21,7 @@ from emberlake.functions.dates import format_day
 from emberlake.sources.schema import DAY_COLUMN, stored_schema
 
 DEFAULT_PARTITION_BY = (DAY_COLUMN,)
+DAY_FOLDER_PARTITIONS = ("incident_date", "neighborhood_district", "battalion")
 DEFAULT_SORT_BY = ("neighborhood_district", "battalion", "id")
 
 
@@ -172,6 +173,12 @@ def clear_day(spark: SparkSession, root: str, day) -> None:
     _empty_folder(spark, day_folder(root, day))
 
 
+def write_day_folder(df: DataFrame, root: str, day) -> None:
+    """Write one day's typed rows in the layout that ``read_day_folders`` reads."""
+    write_table(df.drop(DAY_COLUMN), f"{root.rstrip('/')}/{format_day(day)}", partition_by=DAY_FOLDER_PARTITIONS,
+                sort_by=("id",))
+
+
 def read_day_folders(spark: SparkSession, root: str, schema=None) -> DataFrame:
     """Read the layout ``<root>/<day>/incident_date=…/neighborhood_district=…/battalion=…/``.
 
@@ -183,7 +190,7 @@ def read_day_folders(spark: SparkSession, root: str, schema=None) -> DataFrame:
     from emberlake.sources.schema import typed_schema
 
     typed = schema or typed_schema()
-    in_path = ["incident_date", "neighborhood_district", "battalion"]
+    in_path = DAY_FOLDER_PARTITIONS
     file_schema = type(typed)([f for f in typed.fields if f.name not in in_path])
     if not path_exists(spark, root):
         return spark.createDataFrame([], typed)

@@ -110,7 +110,7 @@ def latest_complete_runs(pages: DataFrame) -> DataFrame:
     w = Window.partitionBy("request_day").orderBy(F.col("first_fetched_at").desc(),
                                                   F.col("run_id").desc())
     return (runs.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
-            .select("request_day", "run_id", "first_fetched_at"))
+            .select("request_day", "run_id", "first_fetched_at", "pages"))
 
 
 def page_records(pages: DataFrame) -> DataFrame:

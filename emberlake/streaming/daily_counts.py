@@ -3,13 +3,14 @@
 A day's count can only be known once a fetch run has read the whole day, and a later complete
 run (a backfill) replaces it. Each micro-batch therefore:
 
-1. appends its pages to a page log table in the work folder, partitioned by request day and
+1. appends its pages, parsed, to a page log table in the work folder, partitioned by request day and
    batch id — a replayed batch overwrites its own partitions, so a restart from the
    checkpoint never logs a page twice;
-2. recomputes, for the request days the batch touched, the latest complete run and its
-   counts from the logged pages (pages sharing a page id count once);
-3. overwrites those days in the counts table. Each recomputed day also gets a marker row,
-   so a day whose latest complete run holds no records is emptied rather than left stale.
+2. finds, for the request days the batch touched, the latest complete run, from the small columns
+   of the log (pages sharing a page id count once);
+3. where that run is new or gained pages, counts its records and overwrites the day in the counts
+   table. Each counted day also gets a marker row that names the run, so unchanged days are not
+   counted again, and a day whose latest complete run holds no records is emptied.
 
 The counts table is the result; all state lives in written tables and the stream checkpoint,
 both under the work folder.
@@ -22,27 +23,30 @@ from pyspark.sql import functions as F
 
 from emberlake.sources import page_log
 from emberlake.sources.lake import path_exists
-from emberlake.streaming.page_stream import PAGE_LOG_SCHEMA, page_stream
+from emberlake.streaming.page_stream import page_stream
 
-COUNTS_SCHEMA = "incident_day date, battalion string, rows bigint, is_marker boolean"
+COUNTS_SCHEMA = "incident_day date, battalion string, rows bigint, is_marker boolean, run_id bigint, pages bigint"
 
 
-def day_counts(pages: DataFrame) -> DataFrame:
-    """Rows per request day and battalion from each day's latest complete run, plus day markers."""
-    records = page_log.run_records(pages)
+def day_counts(pages: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """Rows per request day and battalion of ``runs``, plus day markers.
+
+    The default is each day's latest complete run.
+    """
+    parsed = page_log.parse_once(pages)
+    runs = page_log.latest_complete_runs(parsed) if runs is None else runs
+    records = page_log.records_of(parsed, runs)
     on_day = records.where(F.col("incident_date").startswith(F.col("request_day")))
     counts = (on_day.groupBy(F.col("request_day").try_cast("date").alias("incident_day"), "battalion")
               .agg(F.count(F.lit(1)).alias("rows"))
               .withColumn("is_marker", F.lit(False)))
-    markers = (page_log.latest_complete_runs(pages)
-               .select(F.col("request_day").try_cast("date").alias("incident_day"),
-                       F.lit(None).cast("string").alias("battalion"),
-                       F.lit(0).cast("bigint").alias("rows"), F.lit(True).alias("is_marker")))
-    return counts.unionByName(markers).where(F.col("incident_day").isNotNull())
+    markers = runs.select(F.col("request_day").try_cast("date").alias("incident_day"),
+                          F.lit(0).cast("bigint").alias("rows"), F.lit(True).alias("is_marker"), "run_id", "pages")
+    return counts.unionByName(markers, allowMissingColumns=True).where(F.col("incident_day").isNotNull())
 
 
 class DailyCountsBatch:
-    """The foreachBatch step: log the batch's pages, then refresh the days it touched."""
+    """The foreachBatch step: log the batch's pages, then refresh the days whose run changed."""
 
     def __init__(self, log_path: str, counts_path: str):
         self.log_path = log_path
@@ -50,16 +54,25 @@ class DailyCountsBatch:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        parsed = page_log.parsed_rows(batch).withColumns({
+            "row": F.concat_ws("-", F.lit(batch_id), F.monotonically_increasing_id()),
+            "batch_id": F.lit(batch_id).cast("bigint")})
+        (parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("request_day", "batch_id").parquet(self.log_path))
         days = [r[0] for r in batch.select("request_day").distinct().collect()]
         if not days:
             return
-        logged = (spark.read.schema(PAGE_LOG_SCHEMA + ", batch_id bigint").parquet(self.log_path)
-                  .where(F.col("request_day").isin(days)).drop("batch_id"))
-        refreshed = day_counts(logged)
-        (refreshed.repartition("incident_day").write.mode("overwrite")
+        logged = spark.read.schema(parsed.schema).parquet(self.log_path).where(F.col("request_day").isin(days))
+        latest = page_log.latest_complete_runs(logged)
+        if path_exists(spark, self.counts_path):
+            counted = spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path).where("is_marker")
+            latest = latest.join(counted.select("run_id", "pages"), ["run_id", "pages"], "left_anti")
+        # At most one run for each day of the batch; the counts table is not read while it is written.
+        changed = [r.run_id for r in latest.select("run_id").collect()]
+        if not changed:
+            return
+        runs = page_log.latest_complete_runs(logged).where(F.col("run_id").isin(changed))
+        (day_counts(logged, runs).repartition("incident_day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("incident_day")
          .parquet(self.counts_path))
 

@@ -176,3 +176,9 @@ def test_sync_removes_several_vanished_days(spark, scratch):
     report = loads.mirror_sync(spark, TableFeed(raw_frame(spark, [record("r0", days[0])])), root)
     assert sorted(report.removed_days) == days[1:]
     assert ids(read_table(spark, root)) == ["r0"]
+
+
+def test_sync_with_an_empty_source_raises_and_keeps_the_copy(spark, lake):
+    with pytest.raises(loads.IncompleteRead):
+        loads.mirror_sync(spark, TableFeed(raw_frame(spark, [])), lake)
+    assert ids(read_table(spark, lake)) == ["a", "b", "c"]

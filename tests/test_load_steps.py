@@ -71,3 +71,10 @@ def test_stored_copies_read_back_whole(spark, tables):
     written = load_steps.write_partitioned(spark, tables)
     storable = transforms.storable(transforms.typed(source_rows(spark, tables)))
     assert written.select(*storable.columns).exceptAll(storable).isEmpty() and written.count() == storable.count()
+
+
+def test_a_day_folder_reads_back_whole(spark, tables):
+    day = transforms.storable(transforms.typed(load_steps.feed_scan_day(spark, tables))).drop("incident_day")
+    copy = load_steps.day_folder_copy(spark, tables)
+    assert copy.columns == FIELD_NAMES and copy.count() == day.count() > 0
+    assert copy.exceptAll(day).isEmpty()

@@ -1,10 +1,10 @@
 """Physical plans: filters reach the scan, only used columns are read, no Python in SQL jobs."""
 
-from pyspark.sql import functions as F
+import re
 
 from emberlake.operators import summarize
 from emberlake.operators.diff import source_side
-from emberlake.plans import reports
+from emberlake.plans import reports, source_checks, sync
 from emberlake.sources.lake import read_table, write_table
 from tests.rows import raw_frame, record
 
@@ -36,3 +36,17 @@ def test_reports_stay_in_the_jvm(spark, data_root):
                 reports.incident_chains, reports.rolling_7day):
         text = plan_text(job(spark, tables))
         assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text, job.__name__
+
+
+def test_comparisons_shuffle_keys_and_digests_only(spark, data_root):
+    tables = str(data_root / "sf0.01")
+    for job, key in ((sync.sync_plan, "incident_day"), (sync.row_diff, "id"),
+                     (source_checks.duplicate_rows, "id"), (source_checks.conflicting_ids, "id")):
+        text = plan_text(job(spark, tables))
+        first = text.split("Exchange")[-1].split("\n")[0]
+        assert re.search(rf"hashpartitioning\({key}#\d+, digest#\d+", first), (job.__name__, first)
+
+
+def test_dense_calendars_scan_the_table_once(spark, data_root):
+    for job in (reports.rolling_7day, reports.month_over_month, reports.year_over_year):
+        assert "FileScan" not in plan_text(job(spark, str(data_root / "sf0.01"))), job.__name__
