@@ -5,25 +5,33 @@ equal strings always meet in one shard, as part of a run of neighbours with the
 Runs that occur more than once are repeated throughout and need no text. Only where different runs
 meet do shards receive text - once per different run - and find its repeated strings with a suffix
 array and common prefixes. Blocks of documents look up the shards' answers by binary search.
+
+Where very many different runs share a key, as in a form that every document fills in differently,
+one shard could not hold them. Their strings are counted one by one, by digest, over all shards.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emberlake.session import fresh_folder
+
+
 def runs(text: bytes, length: int, loops: bool = False) -> list[tuple[int, int, int, bool]]:
     """(first, last, key, loop): the strings that start from ``first`` to ``last`` share their key.
 
     Keys hash grams of a sixth to a third of the length, long enough that common phrases do not
-    bring strangers together. If asked for, ``loop`` says whether the key's gram occurs in the run again, as it does wherever
-    two of its strings are equal.
+    bring strangers together. If asked for, ``loop`` says whether the key's gram occurs in the run
+    again, as it does wherever two of its strings are equal.
     """
     if len(text) < length:
         return []
@@ -121,6 +129,37 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     return [np.flatnonzero(found[a:b]) for a, b in zip(begins, begins[1:])]
 
 
+def run_digest(text: bytes, first: int, last: int, length: int) -> int:
+    return int.from_bytes(xxhash.xxh3_64_digest(text[first:last + length]), "big", signed=True)
+
+
+def string_digests(text: bytes, first: int, last: int, length: int) -> np.ndarray:
+    """A row of two numbers for each string of a run."""
+    digests = [xxhash.xxh3_128_digest(text[i:i + length]) for i in range(first, last + 1)]
+    return np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
+
+
+def crowded_keys(rows: DataFrame, length: int, shards: int, share: float = 0.02, least: int = 20) -> frozenset[int]:
+    """Keys whose different runs would fill more than a quarter of an average shard.
+
+    They are found in a random ``share`` of the texts, where at least ``least`` runs must have the
+    key. The choice only says where runs are compared, not with which others, so it changes no
+    result. There are fewer than four such keys per shard.
+    """
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {(key, run_digest(data, first, last, length)) for value in batch.column(0)
+                     for data in [value.as_py().encode()] for first, last, key, _ in runs(data, length)}
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["key", "digest"])
+
+    folder = fresh_folder(rows.sparkSession, "crowds")
+    sampled = rows.select("text").sample(share, seed=3).mapInArrow(keys, "key long, digest long").distinct()
+    sampled.groupBy("key").count().write.parquet(folder)
+    crowds = rows.sparkSession.read.parquet(folder)
+    total = crowds.agg(F.sum("count")).first()[0] or 0
+    return frozenset(r.key for r in crowds.where(F.col("count") >= max(least, total / (4 * shards))).collect())
+
+
 def _judge(shard: pd.DataFrame) -> pd.DataFrame:
     """Which of a shard's runs repeat as a whole, and which block sends the text of which run."""
     shard = shard.sort_values(["key", "digest", "block"], ignore_index=True)
@@ -128,7 +167,7 @@ def _judge(shard: pd.DataFrame) -> pd.DataFrame:
     first = ~shard.duplicated(["key", "digest"])
     kinds = first.groupby(shard["key"]).transform("sum")
     shard["whole"] = same["n"].transform("sum") > 1
-    shard["send"] = first & ((kinds > 1) | (shard["loops"] & ~shard["whole"]))
+    shard["send"] = first & (shard["crowded"] | (kinds > 1) | (shard["loops"] & ~shard["whole"]))
     return shard.loc[shard["whole"] | shard["send"], ["block", "key", "digest", "whole", "send"]]
 
 
@@ -147,8 +186,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
 
-    def digest(data: bytes, first: int, last: int) -> int:
-        return int.from_bytes(xxhash.xxh3_64_digest(data[first:last + length]), "big", signed=True)
+    crowded = crowded_keys(rows, length, parts)
 
     def describe(block: pd.DataFrame) -> pd.DataFrame:
         counts: dict[tuple[int, int], int] = defaultdict(int)
@@ -156,26 +194,38 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
         for value in block["text"]:
             data = value.encode()
             for first, last, key, loop in runs(data, length, loops=True):
-                run = key, digest(data, first, last)
+                run = key, run_digest(data, first, last, length)
                 counts[run] += 1
                 if loop:
                     loops.add(run)
         return pd.DataFrame({"block": block["block"].iloc[0], "key": [k for k, _ in counts], "digest": [d for _, d in counts],
-                             "n": list(counts.values()), "loops": [run in loops for run in counts]})
+                             "n": list(counts.values()), "loops": [run in loops for run in counts],
+                             "crowded": [k in crowded for k, _ in counts]})
 
     def send(block: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         left = {d: (k, w) for d, k, w in zip(wanted["digest"], wanted["key"], wanted["whole"])}
-        out = []
+        name, out, strings = block["block"].iloc[:1].tolist(), [], []
         for value in block["text"] if left else ():
             data = value.encode()
             for first, last, key, _ in runs(data, length):
-                if left.get(mark := digest(data, first, last), (None,))[0] == key:
-                    out.append((block["block"].iloc[0], key, mark, left.pop(mark)[1], data[first:last + length]))
-        return pd.DataFrame(out, columns=["block", "key", "digest", "whole", "run"])
+                if left.get(mark := run_digest(data, first, last, length), (None,))[0] == key:
+                    whole = left.pop(mark)[1]
+                    if key in crowded:
+                        strings.append(string_digests(data, first, last, length))
+                    else:
+                        out.append((*name, key, mark, whole, 1, data[first:last + length]))
+        if strings:
+            pairs, n = np.unique(np.concatenate(strings), axis=0, return_counts=True)
+            out += [(*name, *pair, False, count, None) for pair, count in zip(pairs.tolist(), n.tolist())]
+        return pd.DataFrame(out, columns=["block", "key", "digest", "whole", "n", "run"])
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.assign(starts=[s.tolist() for s in repeated_starts(shard["run"].tolist(), length)])
-        return shard.loc[~shard["whole"].astype(bool) & (shard["starts"].map(len) > 0), ["block", "digest", "starts"]]
+        texts, strings = shard[shard["run"].notna()], shard[shard["run"].isna()]
+        answers = strings[strings.groupby(["key", "digest"])["n"].transform("sum") > 1].assign(starts=None)
+        if len(texts):
+            texts = texts.assign(starts=[s.tolist() for s in repeated_starts(texts["run"].tolist(), length)])
+            answers = pd.concat([texts[~texts["whole"].astype(bool) & (texts["starts"].map(len) > 0)], answers])
+        return answers[["block", "digest", "starts"]]
 
     def cut(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         answers = answers.sort_values("digest")
@@ -185,7 +235,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
             data = value.encode()
             edge = np.zeros(len(data) + 1, np.int64)
             found = runs(data, length) if len(marks) else []
-            digests = np.array([digest(data, a, b) for a, b, *_ in found], np.int64)
+            digests = np.array([run_digest(data, a, b, length) for a, b, *_ in found], np.int64)
             at = np.minimum(np.searchsorted(marks, digests), len(marks) - 1)
             for i in np.flatnonzero(marks[at] == digests) if found else ():
                 first, last, *_ = found[i]
@@ -193,6 +243,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
                 where = np.arange(first, last + 1) if where is None else first + np.asarray(where)
                 edge[where] += 1
                 edge[where + length] -= 1
+            for first, last, key, _ in found if crowded else ():
+                if key in crowded:
+                    where = first + np.flatnonzero(np.isin(string_digests(data, first, last, length)[:, 1], marks))
+                    edge[where] += 1
+                    edge[where + length] -= 1
             gone = np.cumsum(edge[:-1]) > 0
             ends = np.flatnonzero(np.diff(gone, prepend=False, append=False)).tolist()
             spans = [{"start": a, "end": b} for a, b in zip(ends[::2], ends[1::2])]
@@ -200,13 +255,13 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
             out.append((name, len(data), spans, kept))
         return pd.DataFrame(out, columns=["doc_id", "n_bytes", "spans", "kept"])
 
-    def by_shard(table: DataFrame):
-        return table.withColumn("shard", F.pmod("key", F.lit(parts))).groupBy("shard")
+    def by_shard(table: DataFrame, key: Column | str = "key"):
+        return table.withColumn("shard", F.pmod(key, F.lit(parts))).groupBy("shard")
 
-    described = rows.groupBy("block").applyInPandas(describe, "block int, key long, digest long, n long, loops boolean")
-    judged = by_shard(described).applyInPandas(_judge, "block int, key long, digest long, whole boolean, send boolean")
+    described = rows.groupBy("block").applyInPandas(describe, "block int, key long, digest long, n long, loops boolean, crowded boolean")
+    judged = by_shard(described, F.when(F.col("crowded"), F.col("digest")).otherwise(F.col("key"))).applyInPandas(_judge, "block int, key long, digest long, whole boolean, send boolean")
     texts = rows.groupBy("block").cogroup(judged.where("send").groupBy("block")).applyInPandas(
-        send, "block int, key long, digest long, whole boolean, run binary")
+        send, "block int, key long, digest long, whole boolean, n long, run binary")
     found = by_shard(texts).applyInPandas(search, "block int, digest long, starts array<long>")
     whole = judged.where("whole").select("block", "digest", F.lit(None).cast("array<long>").alias("starts"))
     return rows.groupBy("block").cogroup(whole.union(found).groupBy("block")).applyInPandas(

@@ -3,7 +3,8 @@ from collections import Counter
 
 import numpy as np
 
-from emberlake.llm.repeated_passages import remove_repeats, repeated_starts, suffix_array
+from emberlake.llm import repeated_passages
+from emberlake.llm.repeated_passages import crowded_keys, remove_repeats, repeated_starts, runs, suffix_array
 from tests.llm.corpus import documents, empty_documents, made_up_texts
 
 
@@ -20,15 +21,38 @@ def brute_force(texts, length):
     return out
 
 
-def test_same_bytes_as_brute_force(spark):
+def edited_texts():
     texts = made_up_texts(120)
     base = next(t for t in texts if t and len(t) > 500)
     texts += [base[:i * 7] + "#" + base[i * 7:] for i in range(25)]  # near copies, each with one edit
     texts += ["abc" * 150, "0123456789" * 30 + "x" + "0123456789" * 15, "unique start " + "xyzzy " * 60, "é" * 300]
+    return texts
+
+
+def removed(spark, texts, length):
+    return {r.doc_id: (r.n_bytes, [i for s in r.spans for i in range(s.start, s.end)], bytes(r.kept))
+            for r in remove_repeats(documents(spark, texts), length).collect()}
+
+
+def test_same_bytes_as_brute_force(spark):
+    texts = edited_texts()
     for length in (40, 200):
-        found = {r.doc_id: (r.n_bytes, [i for s in r.spans for i in range(s.start, s.end)], bytes(r.kept))
-                 for r in remove_repeats(documents(spark, texts), length).collect()}
-        assert found == dict(enumerate(brute_force(texts, length)))
+        assert removed(spark, texts, length) == dict(enumerate(brute_force(texts, length)))
+
+
+def test_crowded_keys_change_no_result(spark, monkeypatch):
+    texts = edited_texts()
+    keys = {key for t in texts for *_, key, _ in runs((t or "").encode(), 40)}
+    for chosen in (keys, {k for k in keys if k % 2}):
+        monkeypatch.setattr(repeated_passages, "crowded_keys", lambda *_: frozenset(chosen))
+        assert removed(spark, texts, 40) == dict(enumerate(brute_force(texts, 40)))
+
+
+def test_forms_filled_in_differently_crowd_a_key(spark):
+    form = "This made-up form has one long line that all of its copies share, and a number: "
+    filled = documents(spark, [f"{form}{i}" for i in range(200)])
+    assert crowded_keys(filled, 60, shards=8, share=1.0)
+    assert not crowded_keys(documents(spark, made_up_texts(100)).dropna(), 60, shards=8, share=1.0, least=150)
 
 
 def test_suffix_array_and_repeated_strings():
