@@ -14,13 +14,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.session import fresh_folder
 
-SHARDS = 64
-SALTS = 8  # parts into which the documents that hold one line are split
+SHARDS, SALTS = 64, 8  # the least number of filters, and of parts that look lines up in each
+SHARD_KEYS = 500_000  # lines that a filter holds on average before the index gets twice as many
+PART_ROWS = 1_000_000  # lines that a part looks up on average
 SLOTS = 4
 
 
@@ -98,15 +99,22 @@ class CuckooFilter:
 @dataclass
 class LineIndex:
     """Tables of an index: ``references`` (key, doc_id), ``counts`` (key, n, first, last document)
-    and ``filters`` (shard, cells). Each change writes new tables to the shared folder."""
+    and ``filters`` (shard, cells) for each of ``shards`` parts of the keys. Each change writes new
+    tables to the shared folder."""
 
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
+    shards: int = SHARDS
 
 
-def shard(key: str = "key"):
-    return F.pmod(F.xxhash64(key), F.lit(SHARDS)).cast("int")
+def shard(shards: int) -> Column:
+    return F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int")
+
+
+def shared(counts: DataFrame) -> DataFrame:
+    """Keys of the lines that several documents hold."""
+    return counts.where(F.col("first") < F.col("last")).select("key")
 
 
 def _written(table: DataFrame, name: str) -> DataFrame:
@@ -132,13 +140,18 @@ def _counted(references: DataFrame) -> DataFrame:
     return references.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
 
 
-def _refiltered(filters: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Filters after the lines that became shared went in and those that ceased to be went out."""
-    def shared(counts: DataFrame) -> DataFrame:
-        return counts.where(F.col("first") < F.col("last")).select("key")
-
-    changes = shared(after).join(shared(before), "key", "left_anti").withColumn("added", F.lit(True)).union(
-        shared(before).join(shared(after), "key", "left_anti").withColumn("added", F.lit(False)))
+def _changed(index: LineIndex, references: DataFrame, counts: DataFrame) -> LineIndex:
+    """The index with new tables, and with filters from which the lines that ceased to be shared
+    were taken out and into which those that became shared went. Filters that would grow too large
+    are built anew, in larger number."""
+    shards, keys = index.shards, shared(counts).count()
+    while keys > SHARD_KEYS * shards:
+        shards *= 2
+    before, filters = index.counts, index.filters
+    if shards > index.shards:
+        before, filters = before.limit(0), filters.limit(0)
+    changes = shared(counts).join(shared(before), "key", "left_anti").withColumn("added", F.lit(True)).union(
+        shared(before).join(shared(counts), "key", "left_anti").withColumn("added", F.lit(False)))
 
     def change(old: pd.DataFrame, keys: pd.DataFrame) -> pd.DataFrame:
         added = keys["added"].astype(bool)
@@ -147,8 +160,9 @@ def _refiltered(filters: DataFrame, before: DataFrame, after: DataFrame) -> Data
         cells.insert(keys["key"][added].tolist())
         return pd.DataFrame({"shard": [(old if len(old) else keys)["shard"].iloc[0]], "cells": [cells.cells.tobytes()]})
 
-    return filters.groupBy("shard").cogroup(changes.withColumn("shard", shard()).groupBy("shard")).applyInPandas(
+    filters = filters.groupBy("shard").cogroup(changes.withColumn("shard", shard(shards)).groupBy("shard")).applyInPandas(
         change, "shard int, cells binary")
+    return LineIndex(references, counts, _written(filters, "filters"), shards)
 
 
 def empty_index(spark: SparkSession, id_type: str = "long") -> LineIndex:
@@ -161,7 +175,7 @@ def add_documents(index: LineIndex, docs: DataFrame, doc_id: str = "doc_id", tex
     new = _written(line_references(docs, doc_id=doc_id, text=text), "references")
     counts = _written(index.counts.union(_counted(new)).groupBy("key").agg(
         F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")), "counts")
-    return LineIndex(index.references.union(new), counts, _written(_refiltered(index.filters, index.counts, counts), "filters"))
+    return _changed(index, index.references.union(new), counts)
 
 
 def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
@@ -170,14 +184,15 @@ def remove_documents(index: LineIndex, doc_ids: DataFrame) -> LineIndex:
     touched = index.references.join(doc_ids, "doc_id", "left_semi").select("key").distinct()
     counts = _written(index.counts.join(touched, "key", "left_anti").union(
         _counted(kept.join(touched, "key", "left_semi"))), "counts")
-    return LineIndex(kept, counts, _written(_refiltered(index.filters, index.counts, counts), "filters"))
+    return _changed(index, kept, counts)
 
 
 def repeated_lines(index: LineIndex) -> DataFrame:
     """``doc_id`` and ``key`` of each line that a document with a smaller id also holds."""
-    salted = F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int")
-    lines = index.references.withColumns({"shard": shard(), "salt": salted})
-    filters = index.filters.withColumn("salt", F.explode(F.expr(f"sequence(0, {SALTS - 1})")))
+    salts = max(SALTS, -(-index.references.count() // (PART_ROWS * index.shards)))
+    salted = F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int")
+    lines = index.references.withColumns({"shard": shard(index.shards), "salt": salted})
+    filters = index.filters.withColumn("salt", F.explode(F.expr(f"sequence(0, {salts - 1})")))
     kind = index.references.schema["doc_id"].dataType.simpleString()
 
     def passing(rows: pd.DataFrame, cells: pd.DataFrame) -> pd.DataFrame:

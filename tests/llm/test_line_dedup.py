@@ -2,6 +2,7 @@ import re
 
 import numpy as np
 
+from emberlake.llm import line_dedup
 from emberlake.llm.line_dedup import (CuckooFilter, add_documents, drop_repeated_lines, empty_index,
                                       remove_documents, repeated_lines)
 from tests.llm.corpus import documents, empty_documents, made_up_texts
@@ -51,6 +52,17 @@ def test_removed_documents_leave_no_trace(spark):
     assert rows(drop_repeated_lines(left, index)) == brute_force({i: t for i, t in enumerate(texts) if i >= 70 or i == 30})
 
 
+def test_a_growing_index_gets_more_filters(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "SHARD_KEYS", 1)
+    monkeypatch.setattr(line_dedup, "PART_ROWS", 1)
+    texts = [f"shared line number {i % 100}\nanother line {i}" for i in range(200)]
+    docs = documents(spark, texts)
+    few = add_documents(empty_index(spark), docs.where("doc_id < 110"))
+    index = add_documents(few, docs.where("doc_id >= 110"))
+    assert (few.shards, index.shards) == (64, 128)  # 10 and then 100 shared lines
+    assert rows(drop_repeated_lines(docs, index)) == brute_force(dict(enumerate(texts)))
+
+
 def test_filter_forgets_removed_keys():
     keys = [np.random.default_rng(i).bytes(16) for i in range(3000)]
     cells = CuckooFilter.sized(2000)
