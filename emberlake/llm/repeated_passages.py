@@ -213,39 +213,47 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
                     if key in crowded:
                         strings.append(string_digests(data, first, last, length))
                     else:
-                        out.append((*name, key, mark, whole, 1, data[first:last + length]))
+                        out.append((*name, key, mark, whole, None, data[first:last + length]))
         if strings:
             pairs, n = np.unique(np.concatenate(strings), axis=0, return_counts=True)
-            out += [(*name, *pair, False, count, None) for pair, count in zip(pairs.tolist(), n.tolist())]
-        return pd.DataFrame(out, columns=["block", "key", "digest", "whole", "n", "run"])
+            table = np.column_stack([pairs, n])[np.argsort(pairs[:, 0] % parts, kind="stable")]
+            for part in np.split(table, np.flatnonzero(np.diff(table[:, 0] % parts)) + 1):  # one row for each shard
+                out.append((*name, int(part[0, 0]), 0, False, part.tobytes(), None))
+        return pd.DataFrame(out, columns=["block", "key", "digest", "whole", "strings", "run"])
 
     def search(shard: pd.DataFrame) -> pd.DataFrame:
-        texts, strings = shard[shard["run"].notna()], shard[shard["run"].isna()]
-        answers = strings[strings.groupby(["key", "digest"])["n"].transform("sum") > 1].assign(starts=None)
+        texts, packed, answers = shard[shard["run"].notna()], shard[shard["run"].isna()], []
+        if len(packed):
+            tables = [np.frombuffer(t, np.int64).reshape(-1, 3) for t in packed["strings"]]
+            table = np.concatenate(tables)
+            _, which = np.unique(table[:, :2], axis=0, return_inverse=True)
+            again = np.split(np.bincount(which, table[:, 2])[which] > 1, np.cumsum([len(t) for t in tables])[:-1])
+            answers.append(packed.assign(starts=None, strings=[t[a, 1].tolist() for t, a in zip(tables, again)]))
         if len(texts):
             texts = texts.assign(starts=[s.tolist() for s in repeated_starts(texts["run"].tolist(), length)])
-            answers = pd.concat([texts[~texts["whole"].astype(bool) & (texts["starts"].map(len) > 0)], answers])
-        return answers[["block", "digest", "starts"]]
+            answers.append(texts[~texts["whole"].astype(bool) & (texts["starts"].map(len) > 0)])
+        return pd.concat(answers)[["block", "digest", "starts", "strings"]]
 
     def cut(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        answers = answers.sort_values("digest")
+        strings = np.concatenate([np.empty(0, np.int64), *answers["strings"].dropna()])
+        answers = answers[answers["strings"].isna()].sort_values("digest")
         marks, starts = answers["digest"].to_numpy(np.int64), answers["starts"].tolist()
         out = []
         for name, value in zip(block["doc_id"], block["text"]):
             data = value.encode()
             edge = np.zeros(len(data) + 1, np.int64)
-            found = runs(data, length) if len(marks) else []
+            found = runs(data, length) if len(marks) or len(strings) else []
             digests = np.array([run_digest(data, a, b, length) for a, b, *_ in found], np.int64)
             at = np.minimum(np.searchsorted(marks, digests), len(marks) - 1)
-            for i in np.flatnonzero(marks[at] == digests) if found else ():
+            for i in np.flatnonzero(marks[at] == digests) if found and len(marks) else ():
                 first, last, *_ = found[i]
                 where = starts[at[i]]
                 where = np.arange(first, last + 1) if where is None else first + np.asarray(where)
                 edge[where] += 1
                 edge[where + length] -= 1
-            for first, last, key, _ in found if crowded else ():
+            for first, last, key, _ in found if len(strings) else ():
                 if key in crowded:
-                    where = first + np.flatnonzero(np.isin(string_digests(data, first, last, length)[:, 1], marks))
+                    where = first + np.flatnonzero(np.isin(string_digests(data, first, last, length)[:, 1], strings))
                     edge[where] += 1
                     edge[where + length] -= 1
             gone = np.cumsum(edge[:-1]) > 0
@@ -261,8 +269,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, doc_id: str = "doc_id", t
     described = rows.groupBy("block").applyInPandas(describe, "block int, key long, digest long, n long, loops boolean, crowded boolean")
     judged = by_shard(described, F.when(F.col("crowded"), F.col("digest")).otherwise(F.col("key"))).applyInPandas(_judge, "block int, key long, digest long, whole boolean, send boolean")
     texts = rows.groupBy("block").cogroup(judged.where("send").groupBy("block")).applyInPandas(
-        send, "block int, key long, digest long, whole boolean, n long, run binary")
-    found = by_shard(texts).applyInPandas(search, "block int, digest long, starts array<long>")
-    whole = judged.where("whole").select("block", "digest", F.lit(None).cast("array<long>").alias("starts"))
+        send, "block int, key long, digest long, whole boolean, strings binary, run binary")
+    found = by_shard(texts).applyInPandas(search, "block int, digest long, starts array<long>, strings array<long>")
+    nothing = F.lit(None).cast("array<long>")
+    whole = judged.where("whole").select("block", "digest", nothing.alias("starts"), nothing.alias("strings"))
     return rows.groupBy("block").cogroup(whole.union(found).groupBy("block")).applyInPandas(
         cut, f"doc_id {kind}, n_bytes long, spans array<struct<start: long, end: long>>, kept binary")
