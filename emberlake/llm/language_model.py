@@ -1,18 +1,21 @@
 """Scores texts with a hierarchical Pitman-Yor word model learned from the whole corpus.
 
-Every context - the last byte of the word before - is a restaurant whose dishes are words, and all
-contexts share one parent restaurant over a uniform base. Tables are seated by Gibbs sampling, and
-predictive probabilities are averaged over the samples.
-
-Documents are encoded in batches. A batch asks each shard of the vocabulary once for every pair of
-context and word it holds, so neither texts nor single tokens cross the network, and a word that
-occurs everywhere costs one entry per batch.
+Every context - the whole word before - is a restaurant whose dishes are words, and all contexts
+share one parent restaurant over a uniform base. Tables are seated by Gibbs sampling, and predictive
+probabilities are averaged over independent chains.
+
+Documents are encoded in batches. Shards of hashed word pairs tell each batch how often its pairs
+occur in the whole corpus, and shards of words add up the customers and tables of each word, as a
+dish and as a context. Tables are drawn where the pairs are, from random numbers that depend only on
+the pair, so that all batches that hold a pair seat it alike. Neither texts nor single tokens are
+sent to a shard, and a word that occurs everywhere costs one entry per batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -21,84 +24,160 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from emberlake.session import fresh_folder
 
-CONTEXTS = 256
-END = 0  # stands for the end of a text, which counts as a word
+END = 0  # stands for the end of a text, which counts as a word and comes before the next text's first
 DISCOUNT, STRENGTH = 0.75, 1.0
-ASKS = "batch long, shard int, docs binary, sizes binary, tokens binary, words binary, contexts binary, counts binary"
+TEXTS = "batch long, docs binary, sizes binary, trained binary, words binary, tokens binary"
+FOUND = "batch long, shard int, found binary"
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers from 0, compressed byte by byte of equal weight."""
+    planes = values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.int64).ravel()
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted hashes, as differences."""
+    return pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(unpack(data).view(np.uint64), dtype=np.uint64)
+
+
+def mixed(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
+    """A hash of two hashes, in this order."""
+    x = a * np.uint64(0x9E3779B97F4A7C15) + b
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
 
 
-def word_keys(text: str | None, known: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the text's words and its end, and the context of each."""
-    words = text.encode().lower().split() if text else []
-    keys = [known[w] if w in known else known.setdefault(w, xxhash.xxh3_64_intdigest(w) or 1) for w in words]
-    before = np.frombuffer(b"\0" + b"".join([w[-1:] for w in words]), np.uint8)
-    return np.array([*keys, END], np.uint64), before
+def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
+    """The shards that sorted hashes belong to, in order, and where the hashes of each stand."""
+    shard = (keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    cuts = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
+    return ((i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b)
 
 
-def encoded(docs: DataFrame, shards: int, batch_tokens: int) -> DataFrame:
-    """A row with the documents of each batch (``shard`` null), and one per batch and shard with the
-    pairs it asks for, sorted, and how often each occurs in training documents."""
+class KeyedChance:
+    """Random numbers that depend only on each key, the seed and the number of draws before."""
+
+    def __init__(self, keys: np.ndarray, seed: int) -> None:
+        self.keys, self.draws = mixed(keys, np.uint64(seed)), 0
+
+    def _next(self, size: int) -> np.ndarray:
+        self.draws += 1
+        return mixed(self.keys[:size], np.uint64(self.draws))
+
+    def random(self, size: int) -> np.ndarray:
+        return (self._next(size) >> np.uint64(11)) * 2.0**-53
+
+    def poisson(self, mean: np.ndarray) -> np.ndarray:
+        """Sums of draws with means up to 16, each found by going up the distribution."""
+        out, at, left = np.zeros(len(mean)), np.arange(len(mean)), mean
+        parts = KeyedChance(self._next(len(mean)), 0)
+        while len(at):
+            part = np.minimum(left, 16.0)
+            wanted, term = parts.random(len(at)), np.exp(-part)
+            below, more, k = term.copy(), np.arange(len(at)), 0
+            while len(more := more[wanted[more] >= below[more]]) and k < 100:
+                k += 1
+                out[at[more]] += 1
+                term[more] *= part[more] / k
+                below[more] += term[more]
+            going = left > 16
+            at, left, parts.keys = at[going], left[going] - 16, parts.keys[going]
+        return out
+
+
+def encoded(docs: DataFrame, batch_tokens: int) -> DataFrame:
+    """A row per batch of documents: its words as sorted hashes, and its tokens as places among them."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
+        class Places(dict):
+            def __missing__(self, word: bytes) -> int:
+                self[word] = len(self)
+                return self[word]
+
+        known = Places({None: 0})
         batch = TaskContext.get().partitionId() << 32
-        held: list[tuple[int, bool, np.ndarray, np.ndarray]] = []
+        held: list[tuple[int, bool, np.ndarray]] = []
 
         def finish() -> pa.RecordBatch:
-            keys, contexts = (np.concatenate([h[i] for h in held]) for i in (2, 3))
-            sizes = np.array([len(h[2]) for h in held])
-            trained = np.repeat([h[1] for h in held], sizes)
-            order = np.lexsort((contexts, keys, keys % np.uint64(shards)))
-            k, c = keys[order], contexts[order]
-            new = np.concatenate([[True], (np.diff(k) != 0) | (np.diff(c) != 0)])
-            tokens = np.empty(len(k), np.int32)
-            tokens[order] = np.cumsum(new) - 1
-            starts = np.flatnonzero(new)
-            counts = np.add.reduceat(trained[order].astype(np.int64), starts)
-            shard = (k[starts] % np.uint64(shards)).astype(int)
-            cuts = np.flatnonzero(np.diff(shard, prepend=-1))
-            rows = [(batch, None, np.array([h[0] for h in held]).tobytes(), sizes.tobytes(), tokens.tobytes(), None, None, None)]
-            for a, b in zip(cuts, [*cuts[1:], len(shard)]):
-                rows.append((batch, shard[a], None, None, None, k[starts[a:b]].tobytes(), c[starts[a:b]].tobytes(), counts[a:b].tobytes()))
-            kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 6]
-            return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], [f.split()[0] for f in ASKS.split(", ")])
+            hashes = [END, *(xxhash.xxh3_64_intdigest(w) or 1 for w in known if w is not None)]
+            words, place = np.unique(np.array(hashes, np.uint64), return_inverse=True)
+            docs, trained, tokens = zip(*held)
+            row = (batch, np.array(docs).tobytes(), pack(np.array([len(t) for t in tokens])), pack(np.array(trained)),
+                   pack_keys(words), pack(place[np.concatenate(tokens)]))
+            return pa.RecordBatch.from_arrays([pa.array([x]) for x in row], [f.split()[0] for f in TEXTS.split(", ")])
 
         total = 0
         for part in batches:
             for row, train, text in zip(*(part.column(i) for i in range(3))):
-                held.append((row.as_py(), train.as_py(), *word_keys(text.as_py(), known)))
-                total += len(held[-1][2])
+                words = (text.as_py() or "").encode().lower().split()
+                held.append((row.as_py(), train.as_py(), np.array([*map(known.__getitem__, words), 0], np.int32)))
+                total += len(words) + 1
                 if total >= batch_tokens:
                     yield finish()
-                    batch, total = batch + 1, 0
+                    batch, total, known = batch + 1, 0, Places({None: 0})
                     held.clear()
-                    known.clear()
         if held:
             yield finish()
 
-    return docs.mapInArrow(encode, ASKS)
+    return docs.mapInArrow(encode, TEXTS)
 
 
-def gathered(asks: pd.DataFrame) -> pd.DataFrame:
-    """One shard's pairs with their counts over all batches, and where each batch finds its own."""
-    asks = asks.sort_values("batch")
-    words, contexts, counts = (np.concatenate([np.frombuffer(b, t) for b in asks[c]])
-                               for c, t in (("words", np.uint64), ("contexts", np.uint8), ("counts", np.int64)))
-    order = np.lexsort((contexts, words))
-    new = np.concatenate([[True], (np.diff(words[order]) != 0) | (np.diff(contexts[order]) != 0)])
-    place = np.empty(len(words), np.int32)
+@dataclass
+class Pairs:
+    """A batch's different pairs by their hashes: where each first stands, and the pair of each token."""
+
+    tokens: np.ndarray
+    before: np.ndarray
+    trained: np.ndarray
+    keys: np.ndarray
+    first: np.ndarray
+    of: np.ndarray
+
+
+def pairs_of(row: pd.Series) -> Pairs:
+    words, tokens = unpack_keys(row["words"]), unpack(row["tokens"])
+    before = np.roll(tokens, 1)  # every text ends with END, the last one too
+    found = np.unique(mixed(words[before], words[tokens]), return_index=True, return_inverse=True)
+    return Pairs(tokens, before, np.repeat(unpack(row["trained"]), unpack(row["sizes"])), *found)
+
+
+def merged(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For hashes of several batches: the place of each among the different ones, how to sort them,
+    where each different one starts in that order, and where to split by batch."""
+    every = np.concatenate(keys)
+    order = np.argsort(every, kind="stable")
+    new = np.concatenate([[True], np.diff(every[order]) != 0])
+    place = np.empty(len(every), np.int64)
     place[order] = np.cumsum(new) - 1
-    starts = np.flatnonzero(new)
-    ends = np.cumsum([len(c) for c in asks["contexts"]])
-    return pd.DataFrame({"shard": asks["shard"].iloc[:1], "words": [words[order][starts].tobytes()],
-                         "contexts": [contexts[order][starts].tobytes()],
-                         "counts": [np.add.reduceat(counts[order], starts).tobytes()], "batches": [asks["batch"].tolist()],
-                         "places": [[p.tobytes() for p in np.split(place, ends[:-1])]]})
+    return place, order, np.flatnonzero(new), np.cumsum([len(k) for k in keys])[:-1]
+
+
+def pair_counts(asks: pd.DataFrame) -> pd.DataFrame:
+    """How often each pair of one shard occurs, doubled, plus one for the first batch that holds it."""
+    asks = asks.sort_values("batch")
+    place, order, starts, ends = merged([unpack_keys(k) for k in asks["keys"]])
+    counts = np.concatenate([unpack(c) for c in asks["counts"]])
+    answer = 2 * np.add.reduceat(counts[order], starts)[place]
+    answer[order[starts]] += 1
+    return pd.DataFrame({"batch": asks["batch"], "shard": asks["shard"], "found": [pack(a) for a in np.split(answer, ends)]})
 
 
-def seat(customers: np.ndarray, weight: np.ndarray, chance: np.random.Generator) -> np.ndarray:
+def seat(customers: np.ndarray, weight: np.ndarray, chance: np.random.Generator | KeyedChance) -> np.ndarray:
     """Tables taken by each dish's customers, who sit down one after another.
 
     With n seated at t tables, the next one opens a table with odds ``weight`` to n - d t. From the
@@ -124,72 +203,128 @@ def seat(customers: np.ndarray, weight: np.ndarray, chance: np.random.Generator)
     return out
 
 
+@dataclass
+class Restaurants:
+    """A batch's tokens, the words before them, and its pairs that occur more than once, most frequent
+    first. ``pairs`` has for each token 0 if its pair is unknown, 1 if it occurs once, else 2 plus its
+    place. ``own`` marks the pairs that this batch adds to the sums; ``ones`` has, for each word as a
+    dish and then as a context, the number of those that occur once."""
+
+    words: np.ndarray
+    seen: np.ndarray
+    tokens: np.ndarray
+    before: np.ndarray
+    pairs: np.ndarray
+    ones: list[np.ndarray]
+    dishes: np.ndarray
+    contexts: np.ndarray
+    counts: np.ndarray
+    own: np.ndarray
+
+
+def restaurants(row: pd.Series, answers: pd.DataFrame) -> Restaurants:
+    words, pairs = unpack_keys(row["words"]), pairs_of(row)
+    found = np.concatenate([unpack(f) for f in answers.sort_values("shard")["found"]])
+    counts, own = found >> 1, found & 1
+    dishes, contexts = pairs.tokens[pairs.first], pairs.before[pairs.first]
+    many = np.flatnonzero(counts > 1)
+    many = many[np.argsort(-counts[many], kind="stable")]
+    kind = np.minimum(counts, 1)
+    kind[many] = 2 + np.arange(len(many))
+    once = (counts == 1) & (own == 1)
+    ones = [np.bincount(x[once], minlength=len(words)) for x in (dishes, contexts)]
+    seen = np.bincount(pairs.tokens, pairs.trained, len(words))
+    return Restaurants(words, seen, pairs.tokens, pairs.before, kind[pairs.of], ones, dishes[many], contexts[many], counts[many], own[many])
+
+
 @dataclass
 class Totals:
-    """Customers and tables of each context (one row per sample), and of the parent."""
+    """Sums over the corpus: tokens, different words, and the parent's customers and tables by chain."""
+
+    tokens: float
+    words: float
+    customers: np.ndarray
+    tables: np.ndarray
+
+    def base(self) -> np.ndarray:
+        return (STRENGTH + DISCOUNT * self.tables) / (self.words + 1)
+
+
+@dataclass
+class Words:
+    """What the shards know of a batch's words: how often each occurs and, by chain, its customers and
+    tables in the parent and its tables as a context. A word occurs as often as a context as it does."""
 
+    seen: np.ndarray
     customers: np.ndarray
     tables: np.ndarray
-    parent_customers: np.ndarray
-    parent_tables: np.ndarray
-    words: int
-
-
-def samples(shard: int, words: np.ndarray, contexts: np.ndarray, counts: np.ndarray, given: Totals,
-            number: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each sample the tables per pair, the parent's customers and tables per word, and the
-    index of each pair's word. The same arguments always give the same samples."""
-    chance = np.random.default_rng([shard, number])
-    starts = np.flatnonzero(np.concatenate([[True], np.diff(words) != 0]))
-    of = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(words)))
-    parent = np.add.reduceat((counts > 0).astype(float), starts)
-    parent_tables = (parent > 0).astype(float)
-    for i in range(number):
-        base = (STRENGTH + DISCOUNT * given.parent_tables[i]) / (given.words + 1)
-        share = (parent - DISCOUNT * parent_tables + base) / (STRENGTH + given.parent_customers[i])
-        tables = seat(counts, (STRENGTH + DISCOUNT * given.tables[i][contexts]) * share[of], chance)
-        parent = np.add.reduceat(tables, starts)
-        parent_tables = seat(parent, np.full(len(parent), base), chance)
-        yield tables, parent, parent_tables, of
-
-
-def _arrays(row: dict) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    return (row["shard"], np.frombuffer(row["words"], np.uint64), np.frombuffer(row["contexts"], np.uint8),
-            np.frombuffer(row["counts"], np.int64))
-
-
-def totals_of(model: DataFrame, given: Totals | None, number: int) -> Totals:
-    """Sum customers and tables over all shards; without ``given``, each pair has one table."""
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((number, 2 * CONTEXTS + 3))
-        for batch in batches:
-            for row in batch.to_pylist():
-                shard, words, contexts, counts = _arrays(row)
-                seen = counts > 0
-                once = (seen.astype(float), None, None, None)
-                drawn = samples(shard, words, contexts, counts, given, number) if given else [once] * number
-                for i, (tables, parent, parent_tables, _) in enumerate(drawn):
-                    distinct = len(np.unique(words[seen]))
-                    sums[i] += np.concatenate([np.bincount(contexts, counts, CONTEXTS), np.bincount(contexts, tables, CONTEXTS),
-                                               [tables.sum(), distinct if parent is None else parent_tables.sum(), distinct]])
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["cell", "value"])
-
-    rows = (model.select("shard", "words", "contexts", "counts").mapInArrow(add, "cell long, value double")
-            .groupBy("cell").agg(F.sum("value")).orderBy("cell").collect())
-    sums = np.array([r[1] for r in rows]).reshape(number, -1) if rows else np.zeros((number, 2 * CONTEXTS + 3))
-    return Totals(sums[:, :CONTEXTS], sums[:, CONTEXTS:2 * CONTEXTS], sums[:, -3], sums[:, -2], int(sums[0, -1]))
-
-
-def probabilities(row: dict, given: Totals, final: Totals, number: int) -> np.ndarray:
-    """Each pair's predictive probability, averaged over the samples."""
-    shard, words, contexts, counts = _arrays(row)
-    mean = np.zeros(len(words))
-    for i, (tables, parent, parent_tables, of) in enumerate(samples(shard, words, contexts, counts, given, number)):
-        base = (STRENGTH + DISCOUNT * final.parent_tables[i]) / (final.words + 1)
-        share = (parent - DISCOUNT * parent_tables + base) / (STRENGTH + final.parent_customers[i])
-        fallback = STRENGTH + DISCOUNT * final.tables[i][contexts]
-        mean += (counts - DISCOUNT * tables + fallback * share[of]) / (STRENGTH + final.customers[i][contexts])
-    return mean / number
+    opened: np.ndarray
+
+    def shares(self, totals: Totals) -> np.ndarray:
+        """By chain, each word's probability in the parent."""
+        return (self.customers - DISCOUNT * self.tables + totals.base()[:, None]) / (STRENGTH + totals.customers[:, None])
+
+
+def words_of(answers: pd.DataFrame, chains: int) -> Words:
+    found = np.concatenate([unpack(a).reshape(1 + 3 * chains, -1) for a in answers.sort_values("shard")["found"]], axis=1)
+    return Words(found[0], *np.split(found[1:], 3))
+
+
+def seatings(of: Restaurants, words: Words | None, totals: Totals | None, sweep: int, chains: int) -> np.ndarray:
+    """By chain, the tables of the batch's pairs that occur more than once; at first one each."""
+    if words is None:
+        return np.ones((chains, len(of.counts)))
+    keys, shares = mixed(of.words[of.contexts], of.words[of.dishes]), words.shares(totals)
+    return np.array([seat(of.counts, (STRENGTH + DISCOUNT * words.opened[i][of.contexts]) * shares[i][of.dishes],
+                          KeyedChance(keys, sweep * chains + i)) for i in range(chains)])
+
+
+def table_sums(batch: int, of: Restaurants, tables: np.ndarray, shards: int) -> pd.DataFrame:
+    """For each shard its words in this batch, and the tables of the batch's own pairs by dish and by context."""
+    sums = np.array([o + np.bincount(x, t * of.own, len(of.words)) for x, o in zip((of.dishes, of.contexts), of.ones) for t in tables])
+    return pd.DataFrame([(batch, i, pack_keys(of.words[s]), pack(np.concatenate([of.seen[s], *sums[:, s]])))
+                         for i, s in by_shard(of.words, shards)], columns=["batch", "shard", "keys", "sums"])
+
+
+def word_totals(asks: pd.DataFrame, totals: Totals | None, sweep: int, chains: int) -> pd.DataFrame:
+    """Add up one shard's words over all batches, seat the parent's customers, and answer each batch."""
+    asks = asks.sort_values("batch")
+    place, order, starts, ends = merged([unpack_keys(k) for k in asks["keys"]])
+    sums = np.concatenate([unpack(s).reshape(1 + 2 * chains, -1) for s in asks["sums"]], axis=1)
+    sums = np.add.reduceat(sums[:, order], starts, axis=1)
+    customers = sums[1:1 + chains]
+    chance = np.random.default_rng([int(asks["shard"].iloc[0]), sweep])
+    tables = np.minimum(customers, 1) if totals is None else np.array(
+        [seat(c, np.full(len(c), b), chance) for c, b in zip(customers, totals.base())])
+    answer = np.concatenate([sums[:1 + chains], tables, sums[1 + chains:]])
+    whole = [sums[0].sum(), (sums[0] > 0).sum(), *customers.sum(axis=1), *tables.sum(axis=1)]
+    return pd.DataFrame({"batch": asks["batch"], "shard": asks["shard"],
+                         "found": [pack(answer[:, p].ravel()) for p in np.split(place, ends)],
+                         "totals": [[float(x) for x in whole], *[None] * (len(asks) - 1)]})
+
+
+def scores(row: pd.Series, of: Restaurants, tables: np.ndarray, words: Words, totals: Totals) -> pd.DataFrame:
+    sizes, tokens, before, shares = unpack(row["sizes"]), of.tokens, of.before, words.shares(totals)
+    chance = np.zeros(len(tokens))
+    for t, opened, share in zip(tables, words.opened, shares):
+        kept = np.concatenate([[0, 1 - DISCOUNT], of.counts - DISCOUNT * t])
+        chance += kept[of.pairs] + (STRENGTH + DISCOUNT * opened)[before] * share[tokens]
+    logs = np.log10(chance / len(tables) / (STRENGTH + words.seen)[before])
+    plain = np.log10((words.seen + 1) / (totals.tokens + totals.words + 1))
+    starts = np.cumsum(sizes) - sizes
+    return pd.DataFrame({
+        "doc_id": np.frombuffer(row["docs"], np.int64), "n_tokens": sizes,
+        "n_known": np.add.reduceat((words.seen > 0)[tokens].astype(np.int64), starts), "train_tokens": int(totals.tokens),
+        "base_score": np.add.reduceat(plain[tokens], starts), "score": np.add.reduceat(logs, starts)})
+
+
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows, written to a new shared folder. Spark drops the files of finished shuffles only when
+    the driver collects its garbage, so that is done here."""
+    spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def score_texts(docs: DataFrame, trained: str, doc_id: str = "doc_id", text: str = "text", sweeps: int = 2,
@@ -200,54 +335,55 @@ def score_texts(docs: DataFrame, trained: str, doc_id: str = "doc_id", text: str
     ``trained`` names the boolean column of documents to learn from. Words are separated by white
     space and lower-cased (A-Z). Null texts have no words. Ids must be whole numbers; repeated rows
     stay repeated and count as often as they occur. With nothing to learn from, every word is
-    equally likely.
+    equally likely. ``number`` chains are seated anew ``sweeps`` times, at least once, each time given
+    the seating before; the last seating of each counts.
     """
-    spark = docs.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    folder, model_folder = fresh_folder(spark, "encoded"), fresh_folder(spark, "restaurants")
+    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).cast("long"), F.coalesce(F.col(trained), F.lit(False)), F.col(text).cast("string"))
     numbered = rows.select(F.coalesce(rows[0], F.lit(-2**63)), rows[1], rows[2])
-    encoded(numbered, shards, batch_tokens).write.option("compression", "zstd").parquet(folder)
-    batches = spark.read.parquet(folder)
-    asks = batches.where("shard is not null").select("shard", "batch", "words", "contexts", "counts")
-    asks.groupBy("shard").applyInPandas(
-        gathered, "shard int, words binary, contexts binary, counts binary, batches array<long>, places array<binary>"
-    ).write.option("compression", "zstd").parquet(model_folder)
-    model = spark.read.parquet(model_folder)
-
-    final = totals_of(model, None, number)
-    for _ in range(sweeps):
-        given, final = final, totals_of(model, final, number)
-    total = final.customers[0].sum()
-
-    def answer(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = _stored(encoded(numbered, batch_tokens), "encoded")
+
+    def ask(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for row in part.to_pylist():
-                _, words, _, counts = _arrays(row)
-                logs = np.log10(probabilities(row, given, final, number)).astype(np.float32)
-                starts = np.flatnonzero(np.concatenate([[True], np.diff(words) != 0]))
-                seen = np.repeat(np.add.reduceat(counts, starts), np.diff(starts, append=len(words)))
-                places = [np.frombuffer(p, np.int32) for p in row["places"]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(row["batches"], pa.int64()), pa.array([row["shard"]] * len(places), pa.int32()),
-                     pa.array([logs[p].tobytes() for p in places]), pa.array([seen[p].tobytes() for p in places])],
-                    ["batch", "shard", "logs", "seen"])
-
-    def add_up(batch: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        answers = answers.sort_values("shard")
-        logs = np.concatenate([np.frombuffer(x, np.float32) for x in answers["logs"]]).astype(float)
-        seen = np.concatenate([np.frombuffer(x, np.int64) for x in answers["seen"]])
-        row = batch.iloc[0]
-        sizes, tokens = np.frombuffer(row["sizes"], np.int64), np.frombuffer(row["tokens"], np.int32)
-        starts = np.cumsum(sizes) - sizes
-        plain = np.log10((seen + 1) / (total + final.words + 1))
-        return pd.DataFrame({
-            "doc_id": np.frombuffer(row["docs"], np.int64), "n_tokens": sizes,
-            "n_known": np.add.reduceat((seen > 0)[tokens].astype(np.int64), starts), "train_tokens": int(total),
-            "base_score": np.add.reduceat(plain[tokens], starts), "score": np.add.reduceat(logs[tokens], starts)})
-
-    answers = model.mapInArrow(answer, "batch long, shard int, logs binary, seen binary")
-    texts = batches.where("shard is null").select("batch", "docs", "sizes", "tokens")
-    scored = texts.groupBy("batch").cogroup(answers.groupBy("batch")).applyInPandas(
-        add_up, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+            for _, row in part.iterrows():
+                pairs = pairs_of(row)
+                counts = np.bincount(pairs.of, pairs.trained)
+                yield pd.DataFrame([(row["batch"], i, pack_keys(pairs.keys[s]), pack(counts[s]))
+                                    for i, s in by_shard(pairs.keys, shards)], columns=["batch", "shard", "keys", "counts"])
+
+    counted = _stored(texts.mapInPandas(ask, "batch long, shard int, keys binary, counts binary")
+                      .groupBy("shard").applyInPandas(pair_counts, FOUND), "pairs")
+
+    def with_answers(columns: list[str], **answers: DataFrame) -> PandasCogroupedOps:
+        """Each batch beside what the shards of pairs and of words have answered it."""
+        named = [rows.withColumn("of", F.lit(name)) for name, rows in {"pairs": counted, **answers}.items()]
+        return texts.select("batch", *columns).groupBy("batch").cogroup(reduce(DataFrame.union, named).groupBy("batch"))
+
+    def seated(given: DataFrame | None, totals: Totals | None, sweep: int) -> tuple[DataFrame, Totals]:
+        """Seat all customers given the totals of the seating before, and add up the new totals."""
+        def again(batch: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+            of = restaurants(batch.iloc[0], found[found["of"] == "pairs"])
+            words = words_of(found[found["of"] == "words"], number) if totals else None
+            return table_sums(batch["batch"].iloc[0], of, seatings(of, words, totals, sweep, number), shards)
+
+        sums = with_answers(["sizes", "trained", "words", "tokens"], **({"words": given} if given is not None else {})).applyInPandas(
+            again, "batch long, shard int, keys binary, sums binary")
+        answers = _stored(sums.groupBy("shard").applyInPandas(
+            lambda asks: word_totals(asks, totals, sweep, number), f"{FOUND}, totals array<double>"), "words")
+        whole = [r[0] for r in answers.where("totals is not null").select("totals").collect()]
+        added = np.sum(whole, axis=0) if whole else np.zeros(2 + 2 * number)
+        return answers.drop("totals"), Totals(added[0], added[1], *np.split(added[2:], 2))
+
+    last, totals = seated(None, None, 0)
+    for sweep in range(1, sweeps + 1):
+        given, given_totals = last, totals
+        last, totals = seated(given, given_totals, sweep)
+
+    def score(batch: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        of = restaurants(batch.iloc[0], found[found["of"] == "pairs"])
+        before, after = (words_of(found[found["of"] == x], number) for x in ("given", "last"))
+        return scores(batch.iloc[0], of, seatings(of, before, given_totals, sweeps, number), after, totals)
+
+    scored = with_answers(["docs", "sizes", "trained", "words", "tokens"], given=given, last=last).applyInPandas(
+        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumn("doc_id", F.nullif("doc_id", F.lit(-2**63)))

@@ -30,12 +30,14 @@ def test_counts_and_base_score_equal_brute_force(spark):
 
 def test_probabilities_sum_to_one(spark):
     texts = ["xa ya xa za", "xa ya ya", "za xa", "ya"] * 5
-    words = ["xa", "ya", "za", "unseena"]  # all end alike, so there are two contexts: the start and "a"
-    probes = ["", *words, *(f"xa {w}" for w in words)]
+    words = ["xa", "ya", "za", "unseena"]
+    probes = ["", *words, *(f"{v} {w}" for v in words for w in words)]
     docs = documents(spark, texts + probes).withColumn("trained", F.col("doc_id") < len(texts))
     chance = {(texts + probes)[r.doc_id]: 10 ** r.score for r in score_texts(docs, "trained").where("not doc_id < 20").collect()}
-    end = sum(chance[w] for w in words) / (1 - chance[""])  # after any word
-    assert math.isclose(sum(chance[f"xa {w}"] / chance["xa"] for w in words) + end, 1, rel_tol=1e-4)
+    # What one more word does to the probability of a text, and from that the sum over texts of any length.
+    longer = np.array([[chance[f"{v} {w}"] / chance[v] for w in words] for v in words])
+    rest = np.array([chance[w] for w in words]) @ np.linalg.inv(np.eye(len(words)) - longer)
+    assert math.isclose(chance[""] + rest.sum(), 1, rel_tol=1e-4)
 
 
 def test_seats_follow_the_restaurant():
@@ -54,3 +56,11 @@ def test_empty_table(spark):
     assert score_texts(empty_documents(spark).withColumn("trained", F.lit(True)), "trained").collect() == []
     nothing = documents(spark, ["a b"]).withColumn("trained", F.lit(False))
     assert score_texts(nothing, "trained").first().train_tokens == 0
+
+
+def test_the_whole_word_before_counts(spark):
+    texts = ["xa ya", "za wa"] * 20  # "xa" and "za" end alike
+    docs = documents(spark, texts + ["xa ya", "xa wa"]).withColumn("trained", F.col("doc_id") < len(texts))
+    for size in (2_000_000, 7):  # one batch per task, then several
+        likely, unlikely = (r.score for r in score_texts(docs, "trained", batch_tokens=size).where("doc_id >= 40").orderBy("doc_id").collect())
+        assert likely > unlikely + 1
