@@ -48,8 +48,8 @@ def path_shape(path: Column) -> Column:
 def path_templates(shapes: DataFrame, depth: int, min_branches: int, significance: float) -> DataFrame:
     """Add ``template``: the shape's first ``depth`` segments, generalised, and ``**`` for the rest.
 
-    A node's branches become ``*`` if there are at least ``min_branches`` of them with fewer than
-    five pages each. Otherwise labelled branches whose share of blocked pages lies within
+    A node's branches become ``*`` if its pages spread as widely as over ``min_branches`` equal ones
+    (the inverse of the chance that two pages share a branch), however many pages there are. Otherwise labelled branches whose share of blocked pages lies within
     ``significance`` standard errors of their parent's are merged into one branch, ``=``.
     """
     checkpoint_root(shapes.sparkSession)
@@ -60,12 +60,12 @@ def path_templates(shapes: DataFrame, depth: int, min_branches: int, significanc
         sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]
         nodes = tree.where("part is not null").groupBy("host", "template", "part").agg(*sums)
         parents = nodes.groupBy("host", "template").agg(
-            F.count("*").alias("branches"),
+            F.sum(F.col("pages").cast("double") ** 2).alias("squares"),
             *(F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "blocked")))
         share = (F.col("all_blocked") + 1) / (F.col("all_labelled") + 2)
         apart = F.abs((F.col("blocked") + 1) / (F.col("labelled") + 2) - share)
         error = F.sqrt(share * (1 - share) / (F.col("labelled") + 2))
-        step = (F.when((F.col("branches") >= min_branches) & (F.col("all_pages") < 5 * F.col("branches")), "*")
+        step = (F.when(F.col("all_pages").cast("double") ** 2 >= min_branches * F.col("squares"), "*")
                 .when((F.col("labelled") > 0) & (apart <= significance * error), "=")
                 .otherwise(F.col("part")))
         steps = nodes.join(parents, ["host", "template"]).select("host", "template", "part", step.alias("step"))
@@ -78,13 +78,14 @@ def path_templates(shapes: DataFrame, depth: int, min_branches: int, significanc
 
 
 def judge(pages: DataFrame, rules: dict[str, str], depth: int = 3, min_branches: int = 20,
-          significance: float = 2.0, purity: float = 0.9, page_id: str = "page_id",
+          significance: float = 2.0, purity: float = 0.9, coverage: float = 0.5, page_id: str = "page_id",
           url: str = "url") -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``template`` and ``verdict``.
 
     Pages that a rule fits get its verdict and label their template. Other pages are blocked where
     the smoothed share of blocked among labelled pages, (b + 1) / (n + 2), reaches ``purity`` in
-    their template, so that a template without labels is allowed. Null urls and urls without
+    their template, so that a template without labels is allowed. Where a template has a ``*``, which
+    joins branches without regard to labels, at least ``coverage`` of its pages must be labelled. Null urls and urls without
     ``://`` have an empty host and path. Repeated rows stay repeated.
     """
     host, path = host_and_path(F.col(url))
@@ -97,8 +98,10 @@ def judge(pages: DataFrame, rules: dict[str, str], depth: int = 3, min_branches:
         F.count("*").alias("pages"), F.count("label").alias("labelled"),
         F.count(F.when(F.col("label") == BLOCK, 1)).alias("blocked"))
     templates = path_templates(shapes, depth, min_branches, significance).checkpoint()
-    rejected = (templates.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b"))
-                .where((F.col("b") + 1) / (F.col("n") + 2) >= purity).select("host", "template"))
+    known_enough = ~F.col("template").rlike(r"/\*(/|$)") | (F.col("n") >= coverage * F.col("all"))
+    rejected = (templates.groupBy("host", "template")
+                .agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b"), F.sum("pages").alias("all"))
+                .where(((F.col("b") + 1) / (F.col("n") + 2) >= purity) & known_enough).select("host", "template"))
     bad = (templates.join(rejected, ["host", "template"]).select("host", "shape", "template")
            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
     salted = known.withColumn("salt", F.pmod(F.hash("page_id", "path"), F.lit(SALTS)))

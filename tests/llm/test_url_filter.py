@@ -26,3 +26,19 @@ def test_templates_with_blocked_pages_only_are_rejected(spark):
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = {r.page_id: r.verdict for r in judge(pages, rules).collect()}
     assert [found[i] for i in range(42)] == ["block"] * 40 + ["allow"] * 2
+
+
+def test_verdicts_do_not_change_with_the_size_of_the_crawl(spark):
+    # Made-up sites: two with many language folders, of which two are blocked, and one that files
+    # blocked pages under changing names, some of which no rule names.
+    rules = {"net/es/": "block", "net/fr/": "block"} | {f"shop.org/p/{i}x": "block" for i in range(30)}
+    names = ["es", "fr", "en", *(f"l{i}" for i in range(21))]
+    urls = []
+    for times in (1, 10):
+        urls += [f"x://few{times}.net/{name}/{i}" for name in names[:20] for i in range(times * (6 if name in ("es", "fr") else 4))]
+        urls += [f"x://many{times}.net/{name}/{i}" for name in names for i in range(times * 4)]
+        urls += [f"x://s{times}.shop.org/p/{i}x" for i in range(40)] * times
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    for r in judge(pages, rules).collect():
+        blocked = r.host.endswith("shop.org") or r.path.startswith(("/es/", "/fr/"))
+        assert r.verdict == ("block" if blocked else "allow"), (r.host, r.path)
