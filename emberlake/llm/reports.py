@@ -8,8 +8,8 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.llm import (decontamination, language_id, language_model, line_dedup, near_duplicates, nearest_vectors, packing,
-                           repeated_passages, token_counts, url_filter)
+from emberlake.llm import (decontamination, language_id, language_model, lexical_search, line_dedup, near_duplicates,
+                           nearest_vectors, packing, repeated_passages, token_counts, url_filter)
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 # Sites whose pages are wanted or not, by language folder.
@@ -99,3 +99,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = packing.pack(table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"),
                           summary=zlib.crc32)
     return placed.withColumnRenamed("summary", "ids_crc32")
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    found = lexical_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.withColumnRenamed("query_id", "item_id")
