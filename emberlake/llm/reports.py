@@ -8,8 +8,9 @@ import zlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.llm import (decontamination, language_id, language_model, lexical_search, line_dedup, near_duplicates,
-                           nearest_vectors, packing, repeated_passages, token_counts, url_filter)
+from emberlake.llm import (approximate_neighbours, decontamination, hard_negatives, language_id, language_model,
+                           lexical_search, line_dedup, near_duplicates, nearest_vectors, packing, repeated_passages,
+                           token_counts, url_filter)
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 # Sites whose pages are wanted or not, by language folder.
@@ -30,10 +31,15 @@ def fold(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
+def whole_numbers(vector: str) -> Column:
+    """Components in units of 1/256, rounded down, so that inner products are exact."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * 256).cast("double"))
+
+
 def closest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five closest embeddings of every fiftieth one, compared as whole numbers of 1/256."""
     rows = table(spark, tables_dir, "embeddings").where(nearest_vectors.usable(F.col("embedding")))
-    scaled = rows.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("embedding"))
+    scaled = rows.select("vec_id", whole_numbers("embedding").alias("embedding"))
     best = nearest_vectors.top_k(scaled, scaled.where(F.col("vec_id") % 50 == 0))
     return best.withColumn("score", F.col("score").cast("long"))
 
@@ -105,3 +111,17 @@ def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item's words best."""
     found = lexical_search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
     return found.withColumnRenamed("query_id", "item_id")
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding; every seventh row has its label moved on by one."""
+    rows = table(spark, tables_dir, "embeddings").where(nearest_vectors.usable(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = rows.select("vec_id", whole_numbers("embedding").alias("embedding"), label.alias("label"))
+    found = hard_negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)
+    return found.withColumns({name: F.col(name).cast("long") for name in ("positive_score", "negative_score")})
+
+
+def approximate_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About the twenty nearest embeddings of every twentieth one."""
+    return approximate_neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
