@@ -17,7 +17,7 @@ from emberlake.llm.vector_regions import (BLOCK_ROWS, Best, distances, known_vec
 from emberlake.session import fresh_folder
 
 COLUMNS = 16  # in each block
-FIRST_ROWS = 512  # of a list that are read before any candidate is given up
+FIRST_ROWS = 512  # of a list that are read before the first look at the worst kept distance; then twice as many each time
 DOUBT = 2.1  # how far, in units of 1/sqrt(columns), an estimate must lie beyond the worst kept distance
 MOST_LISTS = 1_024
 SAMPLE_ROWS = 16_384  # to place the lists and choose how many to probe
@@ -81,9 +81,10 @@ class ListScan:
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Best:
         best = Best(len(queries), k)
         rotated = np.column_stack([queries, np.zeros(len(queries))]) @ self.turn
-        everyone = np.arange(len(self.ids))
+        steps = FIRST_ROWS * (2 ** np.arange(1, 20) - 1)
+        parts = np.split(np.arange(len(self.ids)), steps[steps < len(self.ids)])
         for row, query in enumerate(queries):
-            for rows in (everyone[:FIRST_ROWS], everyone[FIRST_ROWS:]):
+            for rows in parts:
                 worst = best.scores[row, -1]
                 if np.isfinite(worst):
                     rows = self.near(rotated[row], rows, max(0, query @ query + self.norm ** 2 - 2 * worst) + 1e-9 * self.norm ** 2)
