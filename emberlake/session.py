@@ -5,9 +5,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, app_name: str = "emberlake",
@@ -55,3 +56,18 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint root for one run's staging or output."""
     root = checkpoint_root(spark)
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows, written to a new shared folder and read back, so that later steps start from there.
+
+    The shuffle files of the step that made them are dropped as soon as it has ended.
+    """
+    spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, purpose)
+    before = spark.conf.get(CLEANUP_KEY, "false")
+    spark.conf.set(CLEANUP_KEY, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        spark.conf.set(CLEANUP_KEY, before)
+    return spark.read.schema(rows.schema).parquet(folder)
