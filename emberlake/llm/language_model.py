@@ -13,9 +13,9 @@ sent to a shard, and a word that occurs everywhere costs one entry per batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -26,11 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from emberlake.session import fresh_folder
+from emberlake.session import stored
 
 END = 0  # stands for the end of a text, which counts as a word and comes before the next text's first
 DISCOUNT, STRENGTH = 0.75, 1.0
-TEXTS = "batch long, docs binary, sizes binary, trained binary, words binary, tokens binary"
+MOST = 128  # customers of one dish up to which the number of their tables is drawn exactly
+TEXTS = "batch long, docs binary, sizes binary, tokens binary, words binary, contexts binary, dishes binary, counts binary"
 FOUND = "batch long, shard int, found binary"
 
 
@@ -70,39 +71,14 @@ def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
     return ((i, slice(a, b)) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b)
 
 
-class KeyedChance:
-    """Random numbers that depend only on each key, the seed and the number of draws before."""
-
-    def __init__(self, keys: np.ndarray, seed: int) -> None:
-        self.keys, self.draws = mixed(keys, np.uint64(seed)), 0
-
-    def _next(self, size: int) -> np.ndarray:
-        self.draws += 1
-        return mixed(self.keys[:size], np.uint64(self.draws))
-
-    def random(self, size: int) -> np.ndarray:
-        return (self._next(size) >> np.uint64(11)) * 2.0**-53
-
-    def poisson(self, mean: np.ndarray) -> np.ndarray:
-        """Sums of draws with means up to 16, each found by going up the distribution."""
-        out, at, left = np.zeros(len(mean)), np.arange(len(mean)), mean
-        parts = KeyedChance(self._next(len(mean)), 0)
-        while len(at):
-            part = np.minimum(left, 16.0)
-            wanted, term = parts.random(len(at)), np.exp(-part)
-            below, more, k = term.copy(), np.arange(len(at)), 0
-            while len(more := more[wanted[more] >= below[more]]) and k < 100:
-                k += 1
-                out[at[more]] += 1
-                term[more] *= part[more] / k
-                below[more] += term[more]
-            going = left > 16
-            at, left, parts.keys = at[going], left[going] - 16, parts.keys[going]
-        return out
+def chances(keys: np.ndarray, seed: int) -> np.ndarray:
+    """Two random numbers from 0 to 1 for each key; they depend on nothing but the key and the seed."""
+    return np.array([(mixed(keys, np.uint64(2 * seed + i)) >> np.uint64(11)) * 2.0**-53 for i in (0, 1)])
 
 
 def encoded(docs: DataFrame, batch_tokens: int) -> DataFrame:
-    """A row per batch of documents: its words as sorted hashes, and its tokens as places among them."""
+    """A row per batch of documents: its words as sorted hashes, its different pairs of words by their
+    hashes (as places among the words, with their counts in training texts), and the pair of each token."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         class Places(dict):
             def __missing__(self, word: bytes) -> int:
@@ -117,8 +93,12 @@ def encoded(docs: DataFrame, batch_tokens: int) -> DataFrame:
             hashes = [END, *(xxhash.xxh3_64_intdigest(w) or 1 for w in known if w is not None)]
             words, place = np.unique(np.array(hashes, np.uint64), return_inverse=True)
             docs, trained, tokens = zip(*held)
-            row = (batch, np.array(docs).tobytes(), pack(np.array([len(t) for t in tokens])), pack(np.array(trained)),
-                   pack_keys(words), pack(place[np.concatenate(tokens)]))
+            sizes, tokens = np.array([len(t) for t in tokens]), place[np.concatenate(tokens)]
+            before = np.roll(tokens, 1)  # every text ends with END, the last one too
+            _, first, pair = np.unique(mixed(words[before], words[tokens]), return_index=True, return_inverse=True)
+            counts = np.bincount(pair, np.repeat(trained, sizes))
+            row = (batch, np.array(docs).tobytes(), pack(sizes), pack(pair), pack_keys(words), pack(before[first]),
+                   pack(tokens[first]), pack(counts))
             return pa.RecordBatch.from_arrays([pa.array([x]) for x in row], [f.split()[0] for f in TEXTS.split(", ")])
 
         total = 0
@@ -137,25 +117,6 @@ def encoded(docs: DataFrame, batch_tokens: int) -> DataFrame:
     return docs.mapInArrow(encode, TEXTS)
 
 
-@dataclass
-class Pairs:
-    """A batch's different pairs by their hashes: where each first stands, and the pair of each token."""
-
-    tokens: np.ndarray
-    before: np.ndarray
-    trained: np.ndarray
-    keys: np.ndarray
-    first: np.ndarray
-    of: np.ndarray
-
-
-def pairs_of(row: pd.Series) -> Pairs:
-    words, tokens = unpack_keys(row["words"]), unpack(row["tokens"])
-    before = np.roll(tokens, 1)  # every text ends with END, the last one too
-    found = np.unique(mixed(words[before], words[tokens]), return_index=True, return_inverse=True)
-    return Pairs(tokens, before, np.repeat(unpack(row["trained"]), unpack(row["sizes"])), *found)
-
-
 def merged(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For hashes of several batches: the place of each among the different ones, how to sort them,
     where each different one starts in that order, and where to split by batch."""
@@ -171,70 +132,77 @@ def pair_counts(asks: pd.DataFrame) -> pd.DataFrame:
     """How often each pair of one shard occurs, doubled, plus one for the first batch that holds it."""
     asks = asks.sort_values("batch")
     place, order, starts, ends = merged([unpack_keys(k) for k in asks["keys"]])
-    counts = np.concatenate([unpack(c) for c in asks["counts"]])
+    counts = np.concatenate([unpack(c) for c in asks["found"]])
     answer = 2 * np.add.reduceat(counts[order], starts)[place]
     answer[order[starts]] += 1
     return pd.DataFrame({"batch": asks["batch"], "shard": asks["shard"], "found": [pack(a) for a in np.split(answer, ends)]})
 
 
-def seat(customers: np.ndarray, weight: np.ndarray, chance: np.random.Generator | KeyedChance) -> np.ndarray:
-    """Tables taken by each dish's customers, who sit down one after another.
+@cache
+def arrangements() -> np.ndarray:
+    """Row n, column t: the logarithm of how many ways n customers can share t tables, each way weighted by
+    how it draws them to tables. The last row holds for any larger n, up to a factor of its own."""
+    ways = np.full((MOST + 2, MOST + 1), -np.inf)
+    ways[1, 1] = 0
+    t = np.arange(1, MOST + 1)
+    for n in range(1, MOST):
+        stay = np.log(np.maximum(n - DISCOUNT * t, 1e-300)) + ways[n, 1:]
+        ways[n + 1, 1:] = np.logaddexp(ways[n, :-1], stay)
+    ways[-1, 1:] = -np.cumsum(np.log(DISCOUNT * np.maximum(1, t - 1))) + np.log(DISCOUNT)
+    return ways
 
-    With n seated at t tables, the next one opens a table with odds ``weight`` to n - d t. From the
-    33rd on, the tables opened while the number seated doubles are drawn at once.
+
+def seat(customers: np.ndarray, odds: Callable[[np.ndarray, np.ndarray], np.ndarray], given: np.ndarray,
+         chance: np.ndarray) -> np.ndarray:
+    """A draw of how many tables each dish's customers share, given everybody else.
+
+    ``odds(given, t)`` are a new table's when the dish has t, with a column of ``given`` and two random
+    numbers for each dish. Up to ``MOST`` customers the draw is exact; for more it takes the limit for many
+    customers, in which the tables after the first are Poisson distributed if the odds do not change.
     """
-    order = np.argsort(-customers, kind="stable")
-    left, a = customers[order], weight[order]
-    tables = (left > 0).astype(float)
-    n, most = 1, int(left[0]) if len(left) else 0
-    while n < most:
-        active = int(np.searchsorted(-left, -n))
-        t, w = tables[:active], a[:active]
-        seated = n - DISCOUNT * t
-        if n < 33:
-            t += chance.random(active) < w / (w + seated)
-            n += 1
-        else:
-            until = np.minimum(left[:active], 2 * n)
-            t += np.minimum(chance.poisson(w * np.log((w + seated + until - n) / (w + seated))), until - n)
-            n *= 2
-    out = np.empty(len(customers))
-    out[order] = tables
-    return out
+    tables = np.minimum(customers, 1).astype(float)
+    kind = np.minimum(customers, MOST + 1).astype(np.int64)
+    order = np.argsort(kind, kind="stable")
+    for n, rows in zip(np.unique(kind), np.split(order, np.flatnonzero(np.diff(kind[order])) + 1)):
+        if n < 2:
+            continue
+        if n > MOST:
+            some = given[:, rows]
+            mean = odds(some, odds(some, 1.0) / DISCOUNT / 2) / DISCOUNT
+            normal = np.sqrt(-2 * np.log1p(-chance[0][rows])) * np.cos(2 * np.pi * chance[1][rows])
+            tables[rows] = np.clip(np.rint(1 + mean + np.sqrt(mean) * normal), 1, customers[rows])
+            rows = rows[mean < MOST / 4]
+        t = np.arange(1, min(n, MOST) + 1)
+        for part in np.array_split(rows, len(rows) * len(t) // 4_000_000 + 1):
+            opened = np.log(odds(given[:, part, None], t[:-1].astype(float)))
+            weight = arrangements()[n, t] + np.pad(np.cumsum(opened, axis=1), ((0, 0), (1, 0)))
+            share = np.cumsum(np.exp(weight - weight.max(axis=1, keepdims=True)), axis=1)
+            tables[part] = 1 + (share < chance[0][part][:, None] * share[:, -1:]).sum(axis=1)
+    return tables
 
 
 @dataclass
 class Restaurants:
-    """A batch's tokens, the words before them, and its pairs that occur more than once, most frequent
-    first. ``pairs`` has for each token 0 if its pair is unknown, 1 if it occurs once, else 2 plus its
-    place. ``own`` marks the pairs that this batch adds to the sums; ``ones`` has, for each word as a
-    dish and then as a context, the number of those that occur once."""
+    """A batch's words and its different pairs. ``own`` marks the pairs that this batch adds to the sums,
+    ``many`` are the places of those that occur more than once, most frequent first."""
 
     words: np.ndarray
     seen: np.ndarray
-    tokens: np.ndarray
-    before: np.ndarray
-    pairs: np.ndarray
-    ones: list[np.ndarray]
-    dishes: np.ndarray
     contexts: np.ndarray
+    dishes: np.ndarray
     counts: np.ndarray
     own: np.ndarray
+    many: np.ndarray
 
 
 def restaurants(row: pd.Series, answers: pd.DataFrame) -> Restaurants:
-    words, pairs = unpack_keys(row["words"]), pairs_of(row)
+    words, contexts, dishes = unpack_keys(row["words"]), unpack(row["contexts"]), unpack(row["dishes"])
     found = np.concatenate([unpack(f) for f in answers.sort_values("shard")["found"]])
     counts, own = found >> 1, found & 1
-    dishes, contexts = pairs.tokens[pairs.first], pairs.before[pairs.first]
     many = np.flatnonzero(counts > 1)
     many = many[np.argsort(-counts[many], kind="stable")]
-    kind = np.minimum(counts, 1)
-    kind[many] = 2 + np.arange(len(many))
-    once = (counts == 1) & (own == 1)
-    ones = [np.bincount(x[once], minlength=len(words)) for x in (dishes, contexts)]
-    seen = np.bincount(pairs.tokens, pairs.trained, len(words))
-    return Restaurants(words, seen, pairs.tokens, pairs.before, kind[pairs.of], ones, dishes[many], contexts[many], counts[many], own[many])
+    seen = np.bincount(dishes, unpack(row["counts"]), len(words))
+    return Restaurants(words, seen, contexts, dishes, counts, own, many)
 
 
 @dataclass
@@ -270,32 +238,50 @@ def words_of(answers: pd.DataFrame, chains: int) -> Words:
     return Words(found[0], *np.split(found[1:], 3))
 
 
-def seatings(of: Restaurants, words: Words | None, totals: Totals | None, sweep: int, chains: int) -> np.ndarray:
-    """By chain, the tables of the batch's pairs that occur more than once; at first one each."""
-    if words is None:
-        return np.ones((chains, len(of.counts)))
-    keys, shares = mixed(of.words[of.contexts], of.words[of.dishes]), words.shares(totals)
-    return np.array([seat(of.counts, (STRENGTH + DISCOUNT * words.opened[i][of.contexts]) * shares[i][of.dishes],
-                          KeyedChance(keys, sweep * chains + i)) for i in range(chains)])
+def tables_of(answer: pd.DataFrame, chains: int) -> np.ndarray:
+    return unpack(answer["found"].iloc[0]).reshape(chains, -1)
+
+
+def seatings(of: Restaurants, before: np.ndarray, words: Words, totals: Totals, sweep: int) -> np.ndarray:
+    """By chain, the tables of the batch's pairs that occur more than once. A pair's customers all get up,
+    with the tables that they had ``before`` here and their seats in the parent, and sit down again."""
+    contexts, dishes = of.contexts[of.many], of.dishes[of.many]
+    keys, out = mixed(of.words[contexts], of.words[dishes]), []
+    for i, own in enumerate(before):
+        others = words.customers[i][dishes] - own
+        parent = others - DISCOUNT * np.maximum(1, np.minimum(words.tables[i][dishes], others)) + totals.base()[i]
+        given = np.array([STRENGTH + DISCOUNT * (words.opened[i][contexts] - own), parent, STRENGTH + totals.customers[i] - own])
+        out.append(seat(of.counts[of.many], lambda g, t: (g[0] + DISCOUNT * t) * (g[1] + t) / (g[2] + t), given,
+                        chances(keys, sweep * len(before) + i)))
+    return np.array(out)
 
 
 def table_sums(batch: int, of: Restaurants, tables: np.ndarray, shards: int) -> pd.DataFrame:
-    """For each shard its words in this batch, and the tables of the batch's own pairs by dish and by context."""
-    sums = np.array([o + np.bincount(x, t * of.own, len(of.words)) for x, o in zip((of.dishes, of.contexts), of.ones) for t in tables])
-    return pd.DataFrame([(batch, i, pack_keys(of.words[s]), pack(np.concatenate([of.seen[s], *sums[:, s]])))
-                         for i, s in by_shard(of.words, shards)], columns=["batch", "shard", "keys", "sums"])
+    """For each shard its words in this batch, and the tables of the batch's own pairs by dish and by
+    context; as shard -1 the tables themselves."""
+    once, own = (of.counts == 1) & (of.own == 1), of.own[of.many]
+    sums = [of.seen]
+    for words in (of.dishes, of.contexts):
+        ones = np.bincount(words[once], minlength=len(of.words))
+        sums += [ones + np.bincount(words[of.many], t * own, len(of.words)) for t in tables]
+    sums = np.array(sums)
+    rows = [(batch, i, pack_keys(of.words[s]), pack(sums[:, s].ravel())) for i, s in by_shard(of.words, shards)]
+    return pd.DataFrame([*rows, (batch, -1, None, pack(tables.ravel()))], columns=["batch", "shard", "keys", "found"])
 
 
 def word_totals(asks: pd.DataFrame, totals: Totals | None, sweep: int, chains: int) -> pd.DataFrame:
     """Add up one shard's words over all batches, seat the parent's customers, and answer each batch."""
     asks = asks.sort_values("batch")
     place, order, starts, ends = merged([unpack_keys(k) for k in asks["keys"]])
-    sums = np.concatenate([unpack(s).reshape(1 + 2 * chains, -1) for s in asks["sums"]], axis=1)
+    sums = np.concatenate([unpack(s).reshape(1 + 2 * chains, -1) for s in asks["found"]], axis=1)
     sums = np.add.reduceat(sums[:, order], starts, axis=1)
     customers = sums[1:1 + chains]
     chance = np.random.default_rng([int(asks["shard"].iloc[0]), sweep])
-    tables = np.minimum(customers, 1) if totals is None else np.array(
-        [seat(c, np.full(len(c), b), chance) for c, b in zip(customers, totals.base())])
+    tables = np.minimum(customers, 1)
+    if totals:
+        others = STRENGTH + DISCOUNT * totals.tables * (1 - 1 / totals.words)  # without a word's own, on average
+        tables = np.array([seat(c, lambda g, t: (g[0] + DISCOUNT * t) / (totals.words + 1), np.full((1, len(c)), x),
+                                chance.random((2, len(c)))) for c, x in zip(customers, others)])
     answer = np.concatenate([sums[:1 + chains], tables, sums[1 + chains:]])
     whole = [sums[0].sum(), (sums[0] > 0).sum(), *customers.sum(axis=1), *tables.sum(axis=1)]
     return pd.DataFrame({"batch": asks["batch"], "shard": asks["shard"],
@@ -304,27 +290,19 @@ def word_totals(asks: pd.DataFrame, totals: Totals | None, sweep: int, chains: i
 
 
 def scores(row: pd.Series, of: Restaurants, tables: np.ndarray, words: Words, totals: Totals) -> pd.DataFrame:
-    sizes, tokens, before, shares = unpack(row["sizes"]), of.tokens, of.before, words.shares(totals)
-    chance = np.zeros(len(tokens))
+    sizes, pair, shares = unpack(row["sizes"]), unpack(row["tokens"]), words.shares(totals)
+    chance = len(tables) * np.where(of.counts == 1, 1 - DISCOUNT, of.counts)
     for t, opened, share in zip(tables, words.opened, shares):
-        kept = np.concatenate([[0, 1 - DISCOUNT], of.counts - DISCOUNT * t])
-        chance += kept[of.pairs] + (STRENGTH + DISCOUNT * opened)[before] * share[tokens]
-    logs = np.log10(chance / len(tables) / (STRENGTH + words.seen)[before])
-    plain = np.log10((words.seen + 1) / (totals.tokens + totals.words + 1))
+        chance[of.many] -= DISCOUNT * t
+        chance += (STRENGTH + DISCOUNT * opened)[of.contexts] * share[of.dishes]
+    logs = np.log10(chance / len(tables) / (STRENGTH + words.seen)[of.contexts])
+    plain = np.log10((words.seen + 1) / (totals.tokens + totals.words + 1))[of.dishes]
+    known = (words.seen > 0)[of.dishes].astype(np.int64)
     starts = np.cumsum(sizes) - sizes
     return pd.DataFrame({
-        "doc_id": np.frombuffer(row["docs"], np.int64), "n_tokens": sizes,
-        "n_known": np.add.reduceat((words.seen > 0)[tokens].astype(np.int64), starts), "train_tokens": int(totals.tokens),
-        "base_score": np.add.reduceat(plain[tokens], starts), "score": np.add.reduceat(logs, starts)})
-
-
-def _stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """The rows, written to a new shared folder. Spark drops the files of finished shuffles only when
-    the driver collects its garbage, so that is done here."""
-    spark, folder = rows.sparkSession, fresh_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
-    spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(rows.schema).parquet(folder)
+        "doc_id": np.frombuffer(row["docs"], np.int64), "n_tokens": sizes, "n_known": np.add.reduceat(known[pair], starts),
+        "train_tokens": int(totals.tokens), "base_score": np.add.reduceat(plain[pair], starts),
+        "score": np.add.reduceat(logs[pair], starts)})
 
 
 def score_texts(docs: DataFrame, trained: str, doc_id: str = "doc_id", text: str = "text", sweeps: int = 2,
@@ -341,49 +319,48 @@ def score_texts(docs: DataFrame, trained: str, doc_id: str = "doc_id", text: str
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).cast("long"), F.coalesce(F.col(trained), F.lit(False)), F.col(text).cast("string"))
     numbered = rows.select(F.coalesce(rows[0], F.lit(-2**63)), rows[1], rows[2])
-    texts = _stored(encoded(numbered, batch_tokens), "encoded")
+    texts = stored(encoded(numbered, batch_tokens), "encoded")
+    asked = "batch long, shard int, keys binary, found binary"
 
     def ask(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for _, row in part.iterrows():
-                pairs = pairs_of(row)
-                counts = np.bincount(pairs.of, pairs.trained)
-                yield pd.DataFrame([(row["batch"], i, pack_keys(pairs.keys[s]), pack(counts[s]))
-                                    for i, s in by_shard(pairs.keys, shards)], columns=["batch", "shard", "keys", "counts"])
+            for batch, *packed in part.itertuples(index=False):
+                words, contexts, dishes, counts = unpack_keys(packed[0]), *map(unpack, packed[1:])
+                keys = mixed(words[contexts], words[dishes])
+                yield pd.DataFrame([(batch, i, pack_keys(keys[s]), pack(counts[s])) for i, s in by_shard(keys, shards)],
+                                   columns=["batch", "shard", "keys", "found"])
 
-    counted = _stored(texts.mapInPandas(ask, "batch long, shard int, keys binary, counts binary")
-                      .groupBy("shard").applyInPandas(pair_counts, FOUND), "pairs")
+    pairs = ["words", "contexts", "dishes", "counts"]
+    counted = stored(texts.select("batch", *pairs).mapInPandas(ask, asked).groupBy("shard").applyInPandas(pair_counts, FOUND), "pairs")
 
     def with_answers(columns: list[str], **answers: DataFrame) -> PandasCogroupedOps:
         """Each batch beside what the shards of pairs and of words have answered it."""
-        named = [rows.withColumn("of", F.lit(name)) for name, rows in {"pairs": counted, **answers}.items()]
+        named = [rows.select("batch", "shard", "found", F.lit(name).alias("of")) for name, rows in {"pairs": counted, **answers}.items()]
         return texts.select("batch", *columns).groupBy("batch").cogroup(reduce(DataFrame.union, named).groupBy("batch"))
 
-    def seated(given: DataFrame | None, totals: Totals | None, sweep: int) -> tuple[DataFrame, Totals]:
-        """Seat all customers given the totals of the seating before, and add up the new totals."""
-        def again(batch: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-            of = restaurants(batch.iloc[0], found[found["of"] == "pairs"])
-            words = words_of(found[found["of"] == "words"], number) if totals else None
-            return table_sums(batch["batch"].iloc[0], of, seatings(of, words, totals, sweep, number), shards)
-
-        sums = with_answers(["sizes", "trained", "words", "tokens"], **({"words": given} if given is not None else {})).applyInPandas(
-            again, "batch long, shard int, keys binary, sums binary")
-        answers = _stored(sums.groupBy("shard").applyInPandas(
+    last: dict[str, DataFrame] = {}
+    totals = None
+    for sweep in range(sweeps + 1):
+        def seated(batch: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+            """At first one table for each pair, then all customers anew given the seating before."""
+            parts = dict(list(found.groupby("of")))
+            of = restaurants(batch.iloc[0], parts["pairs"])
+            tables = np.ones((number, len(of.many))) if totals is None else seatings(
+                of, tables_of(parts["tables"], number), words_of(parts["words"], number), totals, sweep)
+            return table_sums(batch["batch"].iloc[0], of, tables, shards)
+
+        sums = stored(with_answers(pairs, **last).applyInPandas(seated, asked), "tables")
+        answers = stored(sums.where("shard >= 0").groupBy("shard").applyInPandas(
             lambda asks: word_totals(asks, totals, sweep, number), f"{FOUND}, totals array<double>"), "words")
-        whole = [r[0] for r in answers.where("totals is not null").select("totals").collect()]
-        added = np.sum(whole, axis=0) if whole else np.zeros(2 + 2 * number)
-        return answers.drop("totals"), Totals(added[0], added[1], *np.split(added[2:], 2))
-
-    last, totals = seated(None, None, 0)
-    for sweep in range(1, sweeps + 1):
-        given, given_totals = last, totals
-        last, totals = seated(given, given_totals, sweep)
+        added = answers.where("totals is not null").select(F.posexplode("totals")).groupBy("pos").sum("col").orderBy("pos").collect()
+        added = np.array([r[1] for r in added] or [0.0] * (2 + 2 * number))
+        last = {"words": answers, "tables": sums.where("shard < 0")}
+        totals = Totals(added[0], added[1], *np.split(added[2:], 2))
 
     def score(batch: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        of = restaurants(batch.iloc[0], found[found["of"] == "pairs"])
-        before, after = (words_of(found[found["of"] == x], number) for x in ("given", "last"))
-        return scores(batch.iloc[0], of, seatings(of, before, given_totals, sweeps, number), after, totals)
+        row, parts = batch.iloc[0], dict(list(found.groupby("of")))
+        return scores(row, restaurants(row, parts["pairs"]), tables_of(parts["tables"], number), words_of(parts["words"], number), totals)
 
-    scored = with_answers(["docs", "sizes", "trained", "words", "tokens"], given=given, last=last).applyInPandas(
+    scored = with_answers(["docs", "sizes", "tokens", *pairs], **last).applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumn("doc_id", F.nullif("doc_id", F.lit(-2**63)))
