@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,8 +59,22 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """The rows, written to a new shared folder and read back, so that later steps start from there.
+@dataclass
+class Step:
+    """Rows of an intermediate step and the folder that was made for them."""
+
+    rows: DataFrame
+    folder: str
+
+    def drop(self) -> None:
+        """Delete the folder, once nothing reads it any more."""
+        context = self.rows.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(rows: DataFrame, purpose: str) -> Step:
+    """Write the rows to a new shared folder, so that later steps start from there.
 
     The shuffle files of the step that made them are dropped as soon as it has ended.
     """
@@ -70,4 +85,4 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         rows.write.parquet(folder)
     finally:
         spark.conf.set(CLEANUP_KEY, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Step(spark.read.schema(rows.schema).parquet(folder), folder)
