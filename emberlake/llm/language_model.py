@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from emberlake.session import stored
+from emberlake.session import Step, stored
 
 END = 0  # stands for the end of a text, which counts as a word and comes before the next text's first
 DISCOUNT, STRENGTH = 0.75, 1.0
@@ -183,11 +183,9 @@ def seat(customers: np.ndarray, odds: Callable[[np.ndarray, np.ndarray], np.ndar
 
 @dataclass
 class Restaurants:
-    """A batch's words and its different pairs. ``own`` marks the pairs that this batch adds to the sums,
+    """A batch's different pairs. ``own`` marks the pairs that this batch adds to the sums,
     ``many`` are the places of those that occur more than once, most frequent first."""
 
-    words: np.ndarray
-    seen: np.ndarray
     contexts: np.ndarray
     dishes: np.ndarray
     counts: np.ndarray
@@ -196,13 +194,11 @@ class Restaurants:
 
 
 def restaurants(row: pd.Series, answers: pd.DataFrame) -> Restaurants:
-    words, contexts, dishes = unpack_keys(row["words"]), unpack(row["contexts"]), unpack(row["dishes"])
     found = np.concatenate([unpack(f) for f in answers.sort_values("shard")["found"]])
     counts, own = found >> 1, found & 1
     many = np.flatnonzero(counts > 1)
     many = many[np.argsort(-counts[many], kind="stable")]
-    seen = np.bincount(dishes, unpack(row["counts"]), len(words))
-    return Restaurants(words, seen, contexts, dishes, counts, own, many)
+    return Restaurants(unpack(row["contexts"]), unpack(row["dishes"]), counts, own, many)
 
 
 @dataclass
@@ -242,11 +238,11 @@ def tables_of(answer: pd.DataFrame, chains: int) -> np.ndarray:
     return unpack(answer["found"].iloc[0]).reshape(chains, -1)
 
 
-def seatings(of: Restaurants, before: np.ndarray, words: Words, totals: Totals, sweep: int) -> np.ndarray:
+def seatings(of: Restaurants, names: np.ndarray, before: np.ndarray, words: Words, totals: Totals, sweep: int) -> np.ndarray:
     """By chain, the tables of the batch's pairs that occur more than once. A pair's customers all get up,
     with the tables that they had ``before`` here and their seats in the parent, and sit down again."""
     contexts, dishes = of.contexts[of.many], of.dishes[of.many]
-    keys, out = mixed(of.words[contexts], of.words[dishes]), []
+    keys, out = mixed(names[contexts], names[dishes]), []
     for i, own in enumerate(before):
         others = words.customers[i][dishes] - own
         parent = others - DISCOUNT * np.maximum(1, np.minimum(words.tables[i][dishes], others)) + totals.base()[i]
@@ -256,17 +252,17 @@ def seatings(of: Restaurants, before: np.ndarray, words: Words, totals: Totals,
     return np.array(out)
 
 
-def table_sums(batch: int, of: Restaurants, tables: np.ndarray, shards: int) -> pd.DataFrame:
-    """For each shard its words in this batch, and the tables of the batch's own pairs by dish and by
-    context; as shard -1 the tables themselves."""
+def table_sums(row: pd.Series, of: Restaurants, names: np.ndarray, tables: np.ndarray, shards: int) -> pd.DataFrame:
+    """For each shard its words in this batch, how often they occur, and the tables of the batch's own pairs
+    by dish and by context; as shard -1 the tables themselves."""
     once, own = (of.counts == 1) & (of.own == 1), of.own[of.many]
-    sums = [of.seen]
+    sums = [np.bincount(of.dishes, unpack(row["counts"]), len(names))]
     for words in (of.dishes, of.contexts):
-        ones = np.bincount(words[once], minlength=len(of.words))
-        sums += [ones + np.bincount(words[of.many], t * own, len(of.words)) for t in tables]
+        ones = np.bincount(words[once], minlength=len(names))
+        sums += [ones + np.bincount(words[of.many], t * own, len(names)) for t in tables]
     sums = np.array(sums)
-    rows = [(batch, i, pack_keys(of.words[s]), pack(sums[:, s].ravel())) for i, s in by_shard(of.words, shards)]
-    return pd.DataFrame([*rows, (batch, -1, None, pack(tables.ravel()))], columns=["batch", "shard", "keys", "found"])
+    rows = [(row["batch"], i, pack_keys(names[s]), pack(sums[:, s].ravel())) for i, s in by_shard(names, shards)]
+    return pd.DataFrame([*rows, (row["batch"], -1, None, pack(tables.ravel()))], columns=["batch", "shard", "keys", "found"])
 
 
 def word_totals(asks: pd.DataFrame, totals: Totals | None, sweep: int, chains: int) -> pd.DataFrame:
@@ -319,7 +315,7 @@ def score_texts(docs: DataFrame, trained: str, doc_id: str = "doc_id", text: str
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col(doc_id).cast("long"), F.coalesce(F.col(trained), F.lit(False)), F.col(text).cast("string"))
     numbered = rows.select(F.coalesce(rows[0], F.lit(-2**63)), rows[1], rows[2])
-    texts = stored(encoded(numbered, batch_tokens), "encoded")
+    texts = stored(encoded(numbered, batch_tokens), "encoded").rows
     asked = "batch long, shard int, keys binary, found binary"
 
     def ask(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -331,36 +327,42 @@ def score_texts(docs: DataFrame, trained: str, doc_id: str = "doc_id", text: str
                                    columns=["batch", "shard", "keys", "found"])
 
     pairs = ["words", "contexts", "dishes", "counts"]
-    counted = stored(texts.select("batch", *pairs).mapInPandas(ask, asked).groupBy("shard").applyInPandas(pair_counts, FOUND), "pairs")
+    counted = stored(texts.select("batch", *pairs).mapInPandas(ask, asked).groupBy("shard").applyInPandas(pair_counts, FOUND), "pairs").rows
 
     def with_answers(columns: list[str], **answers: DataFrame) -> PandasCogroupedOps:
         """Each batch beside what the shards of pairs and of words have answered it."""
         named = [rows.select("batch", "shard", "found", F.lit(name).alias("of")) for name, rows in {"pairs": counted, **answers}.items()]
         return texts.select("batch", *columns).groupBy("batch").cogroup(reduce(DataFrame.union, named).groupBy("batch"))
 
-    last: dict[str, DataFrame] = {}
+    last: dict[str, Step] = {}
     totals = None
+
+    def known() -> dict[str, DataFrame]:
+        return {name: step.rows.where((F.col("shard") < 0) == (name == "tables")) for name, step in last.items()}
+
     for sweep in range(sweeps + 1):
         def seated(batch: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
             """At first one table for each pair, then all customers anew given the seating before."""
-            parts = dict(list(found.groupby("of")))
-            of = restaurants(batch.iloc[0], parts["pairs"])
+            row, parts = batch.iloc[0], dict(list(found.groupby("of")))
+            of, names = restaurants(row, parts["pairs"]), unpack_keys(row["words"])
             tables = np.ones((number, len(of.many))) if totals is None else seatings(
-                of, tables_of(parts["tables"], number), words_of(parts["words"], number), totals, sweep)
-            return table_sums(batch["batch"].iloc[0], of, tables, shards)
+                of, names, tables_of(parts["tables"], number), words_of(parts["words"], number), totals, sweep)
+            return table_sums(row, of, names, tables, shards)
 
-        sums = stored(with_answers(pairs, **last).applyInPandas(seated, asked), "tables")
-        answers = stored(sums.where("shard >= 0").groupBy("shard").applyInPandas(
+        tables = stored(with_answers(pairs, **known()).applyInPandas(seated, asked), "tables")
+        words = stored(tables.rows.where("shard >= 0").groupBy("shard").applyInPandas(
             lambda asks: word_totals(asks, totals, sweep, number), f"{FOUND}, totals array<double>"), "words")
-        added = answers.where("totals is not null").select(F.posexplode("totals")).groupBy("pos").sum("col").orderBy("pos").collect()
+        for step in last.values():
+            step.drop()
+        last = {"tables": tables, "words": words}
+        added = words.rows.where("totals is not null").select(F.posexplode("totals")).groupBy("pos").sum("col").orderBy("pos").collect()
         added = np.array([r[1] for r in added] or [0.0] * (2 + 2 * number))
-        last = {"words": answers, "tables": sums.where("shard < 0")}
         totals = Totals(added[0], added[1], *np.split(added[2:], 2))
 
     def score(batch: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row, parts = batch.iloc[0], dict(list(found.groupby("of")))
         return scores(row, restaurants(row, parts["pairs"]), tables_of(parts["tables"], number), words_of(parts["words"], number), totals)
 
-    scored = with_answers(["docs", "sizes", "tokens", *pairs], **last).applyInPandas(
+    scored = with_answers(["docs", "sizes", "tokens", "contexts", "dishes"], **known()).applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
     return scored.withColumn("doc_id", F.nullif("doc_id", F.lit(-2**63)))
