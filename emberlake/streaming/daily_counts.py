@@ -10,7 +10,8 @@ run (a backfill) replaces it. Each micro-batch therefore:
    of the log (pages sharing a page id count once);
 3. where that run is new or gained pages, counts its records and overwrites the day in the counts
    table. Each counted day also gets a marker row that names the run, so unchanged days are not
-   counted again, and a day whose latest complete run holds no records is emptied.
+   counted again, and a day whose latest complete run holds no records is emptied. So is a day that has
+   no complete run any more, because a later page holds records where its run had ended.
 
 The counts table is the result; all state lives in written tables and the stream checkpoint,
 both under the work folder.
@@ -64,15 +65,20 @@ class DailyCountsBatch:
             return
         logged = spark.read.schema(parsed.schema).parquet(self.log_path).where(F.col("request_day").isin(days))
         latest = page_log.latest_complete_runs(logged)
+        lost = []
         if path_exists(spark, self.counts_path):
-            counted = spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path).where("is_marker")
+            counted = spark.read.schema(COUNTS_SCHEMA).parquet(self.counts_path).where("is_marker and run_id is not null")
+            complete = latest.select(F.col("request_day").try_cast("date").alias("incident_day"))
+            touched = counted.where(F.col("incident_day").cast("string").isin(days))
+            lost = touched.join(complete, "incident_day", "left_anti").select("incident_day").collect()
             latest = latest.join(counted.select("run_id", "pages"), ["run_id", "pages"], "left_anti")
         # At most one run for each day of the batch; the counts table is not read while it is written.
         changed = [r.run_id for r in latest.select("run_id").collect()]
-        if not changed:
+        if not changed and not lost:
             return
         runs = page_log.latest_complete_runs(logged).where(F.col("run_id").isin(changed))
-        (day_counts(logged, runs).repartition("incident_day").write.mode("overwrite")
+        emptied = spark.createDataFrame([(r[0], None, 0, True, None, None) for r in lost], COUNTS_SCHEMA)
+        (day_counts(logged, runs).unionByName(emptied).repartition("incident_day").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("incident_day")
          .parquet(self.counts_path))
 

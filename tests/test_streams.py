@@ -80,3 +80,17 @@ def test_late_pages_in_any_order_of_files(spark, scratch):
         spark.createDataFrame(part, PAGE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(str(log))
     got = run_late_pages(spark, str(log), str(scratch / "work"))
     assert sorted(r.page_id for r in got.collect()) == list(range(240))
+
+
+@pytest.mark.parametrize("files", [[3], [2, 1]])
+def test_a_day_without_a_complete_run_has_no_counts(spark, scratch, files):
+    # Made-up log: the last page holds a record where the run had ended before.
+    at, day = dt.datetime(2024, 3, 2), "2024-03-01"
+    body = '[{"id": "%s", "incident_date": "2024-03-01T00:00:00.000", "battalion": "B01"}]'
+    pages = [(1, 1, at, day, 0, 1, 200, body % "a"), (2, 1, at, day, 1, 1, 200, "[]"),
+             (3, 1, at + dt.timedelta(hours=1), day, 1, 1, 200, body % "b")]
+    for n in files:
+        part, pages = pages[:n], pages[n:]
+        spark.createDataFrame(part, PAGE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(str(scratch / "log"))
+        got = run_daily_counts(spark, str(scratch / "log"), str(scratch / "work")).collect()
+        assert len(got) == (n == 2)
