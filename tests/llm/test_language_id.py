@@ -3,7 +3,7 @@ import itertools
 import numpy as np
 from pyspark.sql import functions as F
 
-from emberlake.llm.language_id import fit, identify, one_language, viterbi
+from emberlake.llm.language_id import fit, identify, one_language, viterbi, words_of
 from emberlake.llm.reports import document_languages
 from tests.llm.corpus import ODD_TEXTS, documents, empty_documents
 
@@ -57,3 +57,9 @@ def test_held_out_documents_are_recognised(spark, data_root):
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang")
     held = document_languages(spark, tables).where("held_out").join(docs, "doc_id").where("lang is not null")
     assert held.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
+
+
+def test_only_letters_and_their_marks_make_words(spark):
+    assert words_of("5² + ½ = ①②") == [] and words_of("हिन्दी x2y Été") == ["हिन्दी", "x", "y", "été"]
+    found = identify(documents(spark, ["5² + ½ = 25.5"]), fit(labelled(spark))).first()
+    assert found.lang == "und"
