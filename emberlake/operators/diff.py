@@ -7,9 +7,10 @@ grouping by digest first spreads a day or an id that holds much of the table ove
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberlake.functions.text import empty_to_null
 from emberlake.operators.transforms import row_digest, storable, typed
 from emberlake.sources.schema import DAY_COLUMN, FIELD_NAMES
 
@@ -71,3 +72,28 @@ def changed_columns(source: DataFrame, stored: DataFrame) -> DataFrame:
         F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in FIELD_NAMES
     ])
     return pairs.select(F.col("a_id").alias("id"), F.explode(F.filter(differing, lambda v: v.isNotNull())).alias("column_name"))
+
+
+def report_changes(source: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per month, district and battalion: how many ids a sync adds, removes, or moves in and out.
+
+    Each side is reduced to the distinct groups of an id before they meet.
+    """
+    group = ["month_start", "neighborhood_district", "battalion"]
+
+    def groups(rows: DataFrame, before: int) -> DataFrame:
+        return rows.select("id", F.trunc(DAY_COLUMN, "month").alias("month_start"), *(empty_to_null(F.col(c)).alias(c) for c in group[1:]),
+                           F.lit(before).alias("before"), F.lit(1 - before).alias("after")).distinct()
+
+    placed = groups(stored, 1).union(groups(source, 0)).groupBy("id", *group).agg(
+        F.max("before").alias("before"), F.max("after").alias("after"))
+    of_id = Window.partitionBy("id")
+    placed = placed.withColumns({"ever_before": F.max("before").over(of_id), "ever_after": F.max("after").over(of_id)})
+
+    def count(condition: str) -> Column:
+        return F.count_if(F.expr(condition))
+    return placed.groupBy(*group).agg(
+        F.sum("before").alias("ids_before"), F.sum("after").alias("ids_after"),
+        count("after = 1 and ever_before = 0").alias("added"), count("before = 1 and ever_after = 0").alias("removed"),
+        count("after = 1 and before = 0 and ever_before = 1").alias("moved_in"),
+        count("before = 1 and after = 0 and ever_after = 1").alias("moved_out"))

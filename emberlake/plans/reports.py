@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.operators import incidents as ops
-from emberlake.operators import places, staffing
+from emberlake.operators import durations, places, siting, staffing
 from emberlake.operators import summarize as summ
-from emberlake.plans.tables import fire_stations, stored_rows
+from emberlake.plans.tables import fire_stations, source_rows, stored_rows
 from emberlake.sources.lake import write_table
 
 # The example report's range and grain: November and December 2023, by month.
@@ -230,6 +230,26 @@ def station_overcommitment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staffing.station_overcommitment(stored_rows(spark, tables_dir), fire_stations(spark, tables_dir))
 
 
+def response_under_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response times by how many incidents the battalion already has open."""
+    return staffing.response_under_load(stored_rows(spark, tables_dir))
+
+
+def duration_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each kind of incident ties up crews, counting those still open."""
+    return durations.duration_survival(source_rows(spark, tables_dir))
+
+
+def response_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each battalion's response times shifted lastingly."""
+    return durations.response_change_points(stored_rows(spark, tables_dir))
+
+
+def station_siting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where five more stations would bring the most incidents within a kilometre of one."""
+    return siting.station_siting(stored_rows(spark, tables_dir), fire_stations(spark, tables_dir))
+
+
 def grid_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per 0.01-degree grid cell."""
     return ops.grid_density(stored_rows(spark, tables_dir))

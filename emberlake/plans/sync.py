@@ -29,3 +29,8 @@ def refresh_report_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = stored_rows(spark, tables_dir)
     model = report_model.written(report_model.daily_totals(stored))
     return report_model.refreshed(model, stored, diff.source_side(source_rows(spark, tables_dir)))
+
+
+def report_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, district and battalion: ids that a sync adds, removes or moves."""
+    return diff.report_changes(diff.source_side(source_rows(spark, tables_dir)), stored_rows(spark, tables_dir))
