@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from emberlake.functions.casts import cast_ints
 from emberlake.functions.dates import day_key, format_day, row_day
 from emberlake.functions.text import empty_to_null
-from emberlake.session import fresh_folder
 from emberlake.sources.schema import DAY_COLUMN, FIELD_NAMES, INT_FIELDS, raw_schema
 
 # Dimensions whose empty text is stored as null.
@@ -83,22 +82,26 @@ def union_batches(frames: Sequence[DataFrame], by_name: bool = False) -> DataFra
 def page(df: DataFrame, order_by: Sequence[str], offset: int, limit: int) -> DataFrame:
     """Rows ``offset`` .. ``offset + limit - 1`` of ``df`` in a total order on ``order_by``.
 
-    The rows are written once in ranges of that order. Counting the ranges tells which of them hold
-    the page, and only those are read and sorted, however deep the page lies.
+    Only the first sort column of the whole table is shuffled, into ranges of its values. Counting the
+    ranges tells which of them hold the page, and only rows with their values are read and sorted,
+    however deep the page lies.
     """
-    spark = df.sparkSession
-    folder = fresh_folder(spark, "ranges")
-    (df.repartitionByRange(*order_by).withColumn("range_no", F.spark_partition_id()).write.parquet(folder))
-    ranges = spark.read.parquet(folder)
+    key = F.col(order_by[0])
+    ranges = (df.select(key.alias("key")).repartitionByRange("key").withColumn("range_no", F.spark_partition_id())
+              .groupBy("range_no").agg(F.count("*").alias("rows"), F.count("key").alias("known"),
+                                       F.min("key").alias("low"), F.max("key").alias("high")))
     before, skipped, holding = 0, 0, []
-    for range_no, rows in sorted(map(tuple, ranges.groupBy("range_no").count().collect())):
-        if before + rows <= offset:
-            skipped += rows
+    for found in ranges.orderBy("range_no").collect():
+        if before + found.rows <= offset:
+            skipped += found.rows
         elif before < offset + limit:
-            holding.append(range_no)
-        before += rows
-    found = ranges.where(F.col("range_no").isin(holding)).select(*df.columns)
-    return found.orderBy(*order_by).offset(offset - skipped).limit(limit)
+            holding.append(found)
+        before += found.rows
+    known = [r for r in holding if r.known]
+    wanted = key.between(known[0].low, known[-1].high) if known else F.lit(False)
+    if any(r.known < r.rows for r in holding):
+        wanted = wanted | key.isNull()
+    return df.where(wanted).orderBy(*order_by).offset(offset - skipped).limit(limit)
 
 
 def load_summary(df: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from emberlake.plans.tables import fetch_pages, source_rows, stored_rows
 from emberlake.session import fresh_folder
 from emberlake.sources import page_log
 from emberlake.sources.feed import PageLogFeed, TableFeed
-from emberlake.sources.lake import read_day_folders, read_table, write_day_folder, write_table
+from emberlake.sources.lake import read_day_folders, read_table, write_day_folder, write_day_folders, write_table
 from emberlake.sources.schema import FIELD_NAMES
 
 # The source's page size.
@@ -111,6 +111,13 @@ def day_folder_copy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_day_folders(spark, root)
 
 
+def history_day_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day of the source written as a folder of its own, split by date, district and battalion, read back."""
+    root = fresh_folder(spark, "day-folders")
+    write_day_folders(diff.source_side(source_rows(spark, tables_dir)), root)
+    return read_day_folders(spark, root)
+
+
 def lake_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored copy read with its declared schema."""
     return read_table(spark, f"{tables_dir.rstrip('/')}/lake_incidents.parquet")

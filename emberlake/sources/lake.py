@@ -179,6 +179,28 @@ def write_day_folder(df: DataFrame, root: str, day) -> None:
                 sort_by=("id",))
 
 
+def write_day_folders(df: DataFrame, root: str) -> None:
+    """Write every day of ``df`` in the layout that ``read_day_folders`` reads, in one job.
+
+    Spark names folders ``incident_day=<day>``; each is renamed to the bare day once all are written.
+    ``root`` must not exist yet, so that nothing is replaced. The layout has a folder for almost every row,
+    and making files takes most of the time, so the work is dealt to as many tasks as the session shuffles to.
+    """
+    spark = df.sparkSession
+    fs, path = _jvm_path(spark, root)
+    if fs.exists(path):
+        raise FileExistsError(root)
+    staged = f"{root.rstrip('/')}/_staged"
+    keys, tasks = (DAY_COLUMN, *DAY_FOLDER_PARTITIONS), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.where(F.col(DAY_COLUMN).isNotNull()).repartition(tasks, *keys).sortWithinPartitions(*keys, "id")
+    rows.write.partitionBy(*keys).parquet(staged)
+    for found in fs.listStatus(_jvm_path(spark, staged)[1]):
+        name = found.getPath().getName()
+        if name.startswith(f"{DAY_COLUMN}="):
+            fs.rename(found.getPath(), _jvm_path(spark, f"{root.rstrip('/')}/{name.partition('=')[2]}")[1])
+    remove_own_folder(spark, staged)
+
+
 def read_day_folders(spark: SparkSession, root: str, schema=None) -> DataFrame:
     """Read the layout ``<root>/<day>/incident_date=…/neighborhood_district=…/battalion=…/``.
 

@@ -5,9 +5,10 @@ from collections import Counter
 
 import pytest
 
-from emberlake.operators import transforms
+from emberlake.operators import diff, transforms
 from emberlake.plans import load_steps
 from emberlake.plans.tables import source_rows, stored_rows
+from emberlake.sources.lake import read_day_folders, write_day_folders
 from emberlake.sources.schema import FIELD_NAMES, stored_schema
 
 
@@ -78,3 +79,23 @@ def test_a_day_folder_reads_back_whole(spark, tables):
     copy = load_steps.day_folder_copy(spark, tables)
     assert copy.columns == FIELD_NAMES and copy.count() == day.count() > 0
     assert copy.exceptAll(day).isEmpty()
+
+
+def test_a_page_reads_only_its_range_of_the_first_sort_column(spark, tables):
+    found = load_steps.page_slice(spark, tables, offset=30, limit=5)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(incident_number" in plan.replace("PushedFilters: [Or(And(", "").replace("IsNotNull(incident_number), ", "")
+    assert found.count() == 5
+
+
+def test_every_day_in_its_own_folder(spark, tables, scratch):
+    source = diff.source_side(source_rows(spark, tables)).limit(300)
+    source = spark.createDataFrame(source.collect(), source.schema)
+    root = scratch / "days"
+    write_day_folders(source, str(root))
+    days = {str(r[0]) for r in source.select("incident_day").distinct().collect()}
+    assert {p.name for p in root.iterdir()} == days
+    assert all(p.name.startswith("incident_date=") for day in root.iterdir() for p in day.iterdir())
+    assert Counter(map(str, read_day_folders(spark, str(root)).collect())) == Counter(map(str, source.drop("incident_day").collect()))
+    with pytest.raises(FileExistsError):
+        write_day_folders(source, str(root))
