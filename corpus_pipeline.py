@@ -37,11 +37,15 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group of near copies; documents without an id stay."""
-    groups = near_duplicates.near_duplicates(docs, shingle_words=3, max_bits=2)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    same_id = Window.partitionBy("doc_id").orderBy("text")
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("nth", F.row_number().over(same_id)).where("nth = 1")
+    """The first document of each group of near copies; documents without an id stay.
+
+    Documents are told apart by id and text, so that unrelated ones that share an id both stay.
+    """
+    named = docs.where("doc_id is not null").withColumn("copy", F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    groups = near_duplicates.near_duplicates(named.select("copy", "text"), shingle_words=3, max_bits=2, doc_id="copy")
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("copy")).distinct()
+    same = Window.partitionBy("copy").orderBy("text")
+    kept = named.join(first, "copy", "left_semi").withColumn("nth", F.row_number().over(same)).where("nth = 1")
     return kept.select(COLUMNS).union(docs.where(F.col("doc_id").isNull()).select(COLUMNS))
 
 
