@@ -22,3 +22,18 @@ def test_stages_keep_clean_documents_and_columns(spark, scratch):
     assert len(ids) == len(set(ids))
     packed = corpus_pipeline.run(spark, str(scratch))
     assert {r.doc_id for r in packed.collect()} == set(ids)
+
+
+def test_unrelated_documents_that_share_an_id_both_stay(spark):
+    first, second = "amber dunes lie below the old birch grove", "cedar boats cross seven cold rivers every spring"
+    rows = [(1, first, "en", "s", 1), (1, second, "en", "s", 1), (1, first, "en", "s", 1), (2, second, "en", "s", 1), (None, first, "en", "s", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    left = corpus_pipeline.one_of_each_group(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, first), (1, first), (1, second)]
+
+
+def test_empty_tables(spark, scratch):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, str(scratch)).count() == 0
