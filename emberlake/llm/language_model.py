@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from emberlake.session import Step, stored
+from emberlake.session import stored
 
 END = 0  # stands for the end of a text, which counts as a word and comes before the next text's first
 DISCOUNT, STRENGTH = 0.75, 1.0
@@ -77,8 +77,8 @@ def chances(keys: np.ndarray, seed: int) -> np.ndarray:
 
 
 def encoded(docs: DataFrame, batch_tokens: int) -> DataFrame:
-    """A row per batch of documents: its words as sorted hashes, its different pairs of words by their
-    hashes (as places among the words, with their counts in training texts), and the pair of each token."""
+    """A row per batch of documents: its words as sorted hashes, its different pairs of words in order (as
+    places among the words, with their counts in training texts), and the pair of each token."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         class Places(dict):
             def __missing__(self, word: bytes) -> int:
@@ -95,10 +95,10 @@ def encoded(docs: DataFrame, batch_tokens: int) -> DataFrame:
             docs, trained, tokens = zip(*held)
             sizes, tokens = np.array([len(t) for t in tokens]), place[np.concatenate(tokens)]
             before = np.roll(tokens, 1)  # every text ends with END, the last one too
-            _, first, pair = np.unique(mixed(words[before], words[tokens]), return_index=True, return_inverse=True)
+            _, first, pair = np.unique(before * len(words) + tokens, return_index=True, return_inverse=True)
             counts = np.bincount(pair, np.repeat(trained, sizes))
-            row = (batch, np.array(docs).tobytes(), pack(sizes), pack(pair), pack_keys(words), pack(before[first]),
-                   pack(tokens[first]), pack(counts))
+            row = (batch, np.array(docs).tobytes(), pack(sizes), pack(pair), pack_keys(words),
+                   pack(np.diff(before[first], prepend=0)), pack(tokens[first]), pack(counts))
             return pa.RecordBatch.from_arrays([pa.array([x]) for x in row], [f.split()[0] for f in TEXTS.split(", ")])
 
         total = 0
@@ -193,12 +193,25 @@ class Restaurants:
     many: np.ndarray
 
 
-def restaurants(row: pd.Series, answers: pd.DataFrame) -> Restaurants:
-    found = np.concatenate([unpack(f) for f in answers.sort_values("shard")["found"]])
+def pairs_of(row: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The context and the dish of each pair, as places among the batch's words."""
+    return np.cumsum(unpack(row["contexts"])), unpack(row["dishes"])
+
+
+def pair_keys(row: pd.Series, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs' hashes, sorted, and which pair each belongs to."""
+    contexts, dishes = pairs_of(row)
+    keys = mixed(names[contexts], names[dishes])
+    order = np.argsort(keys)
+    return keys[order], order
+
+
+def restaurants(row: pd.Series, found: np.ndarray) -> Restaurants:
+    """From what the shards answered about each pair."""
     counts, own = found >> 1, found & 1
     many = np.flatnonzero(counts > 1)
     many = many[np.argsort(-counts[many], kind="stable")]
-    return Restaurants(unpack(row["contexts"]), unpack(row["dishes"]), counts, own, many)
+    return Restaurants(*pairs_of(row), counts, own, many)
 
 
 @dataclass
@@ -234,10 +247,6 @@ def words_of(answers: pd.DataFrame, chains: int) -> Words:
     return Words(found[0], *np.split(found[1:], 3))
 
 
-def tables_of(answer: pd.DataFrame, chains: int) -> np.ndarray:
-    return unpack(answer["found"].iloc[0]).reshape(chains, -1)
-
-
 def seatings(of: Restaurants, names: np.ndarray, before: np.ndarray, words: Words, totals: Totals, sweep: int) -> np.ndarray:
     """By chain, the tables of the batch's pairs that occur more than once. A pair's customers all get up,
     with the tables that they had ``before`` here and their seats in the parent, and sit down again."""
@@ -254,7 +263,7 @@ def seatings(of: Restaurants, names: np.ndarray, before: np.ndarray, words: Word
 
 def table_sums(row: pd.Series, of: Restaurants, names: np.ndarray, tables: np.ndarray, shards: int) -> pd.DataFrame:
     """For each shard its words in this batch, how often they occur, and the tables of the batch's own pairs
-    by dish and by context; as shard -1 the tables themselves."""
+    by dish and by context; as shard -1 what is known of the pairs, and the tables themselves."""
     once, own = (of.counts == 1) & (of.own == 1), of.own[of.many]
     sums = [np.bincount(of.dishes, unpack(row["counts"]), len(names))]
     for words in (of.dishes, of.contexts):
@@ -262,7 +271,7 @@ def table_sums(row: pd.Series, of: Restaurants, names: np.ndarray, tables: np.nd
         sums += [ones + np.bincount(words[of.many], t * own, len(names)) for t in tables]
     sums = np.array(sums)
     rows = [(row["batch"], i, pack_keys(names[s]), pack(sums[:, s].ravel())) for i, s in by_shard(names, shards)]
-    return pd.DataFrame([*rows, (row["batch"], -1, None, pack(tables.ravel()))], columns=["batch", "shard", "keys", "found"])
+    return pd.DataFrame([*rows, (row["batch"], -1, pack(2 * of.counts + of.own), pack(tables.ravel()))], columns=["batch", "shard", "keys", "found"])
 
 
 def word_totals(asks: pd.DataFrame, totals: Totals | None, sweep: int, chains: int) -> pd.DataFrame:
@@ -320,33 +329,43 @@ def score_texts(docs: DataFrame, trained: str, doc_id: str = "doc_id", text: str
 
     def ask(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for batch, *packed in part.itertuples(index=False):
-                words, contexts, dishes, counts = unpack_keys(packed[0]), *map(unpack, packed[1:])
-                keys = mixed(words[contexts], words[dishes])
-                yield pd.DataFrame([(batch, i, pack_keys(keys[s]), pack(counts[s])) for i, s in by_shard(keys, shards)],
+            for _, row in part.iterrows():
+                keys, order = pair_keys(row, unpack_keys(row["words"]))
+                counts = unpack(row["counts"])[order]
+                yield pd.DataFrame([(row["batch"], i, pack_keys(keys[s]), pack(counts[s])) for i, s in by_shard(keys, shards)],
                                    columns=["batch", "shard", "keys", "found"])
 
     pairs = ["words", "contexts", "dishes", "counts"]
-    counted = stored(texts.select("batch", *pairs).mapInPandas(ask, asked).groupBy("shard").applyInPandas(pair_counts, FOUND), "pairs").rows
+    counted = stored(texts.select("batch", *pairs).mapInPandas(ask, asked).groupBy("shard").applyInPandas(pair_counts, FOUND), "pairs")
 
     def with_answers(columns: list[str], **answers: DataFrame) -> PandasCogroupedOps:
-        """Each batch beside what the shards of pairs and of words have answered it."""
-        named = [rows.select("batch", "shard", "found", F.lit(name).alias("of")) for name, rows in {"pairs": counted, **answers}.items()]
+        """Each batch beside what the shards of pairs or of words have answered it, and its last seating."""
+        named = [rows.select("batch", "shard", "found", (F.col("keys") if "keys" in rows.columns else F.lit(None)).alias("keys"),
+                             F.lit(name).alias("of")) for name, rows in answers.items()]
         return texts.select("batch", *columns).groupBy("batch").cogroup(reduce(DataFrame.union, named).groupBy("batch"))
 
-    last: dict[str, Step] = {}
-    totals = None
+    last, totals = {"pairs": counted}, None
 
     def known() -> dict[str, DataFrame]:
         return {name: step.rows.where((F.col("shard") < 0) == (name == "tables")) for name, step in last.items()}
 
+    def last_seating(parts: dict[str, pd.DataFrame]) -> tuple[np.ndarray, np.ndarray]:
+        row = parts["tables"].iloc[0]
+        return unpack(row["keys"]), unpack(row["found"]).reshape(number, -1)
+
     for sweep in range(sweeps + 1):
         def seated(batch: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
             """At first one table for each pair, then all customers anew given the seating before."""
             row, parts = batch.iloc[0], dict(list(found.groupby("of")))
-            of, names = restaurants(row, parts["pairs"]), unpack_keys(row["words"])
-            tables = np.ones((number, len(of.many))) if totals is None else seatings(
-                of, names, tables_of(parts["tables"], number), words_of(parts["words"], number), totals, sweep)
+            names = unpack_keys(row["words"])
+            if totals is None:
+                answers = np.concatenate([unpack(f) for f in parts["pairs"].sort_values("shard")["found"]])
+                of = restaurants(row, answers[np.argsort(pair_keys(row, names)[1])])
+                tables = np.ones((number, len(of.many)))
+            else:
+                known_pairs, before = last_seating(parts)
+                of = restaurants(row, known_pairs)
+                tables = seatings(of, names, before, words_of(parts["words"], number), totals, sweep)
             return table_sums(row, of, names, tables, shards)
 
         tables = stored(with_answers(pairs, **known()).applyInPandas(seated, asked), "tables")
@@ -361,7 +380,8 @@ def score_texts(docs: DataFrame, trained: str, doc_id: str = "doc_id", text: str
 
     def score(batch: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         row, parts = batch.iloc[0], dict(list(found.groupby("of")))
-        return scores(row, restaurants(row, parts["pairs"]), tables_of(parts["tables"], number), words_of(parts["words"], number), totals)
+        known_pairs, tables = last_seating(parts)
+        return scores(row, restaurants(row, known_pairs), tables, words_of(parts["words"], number), totals)
 
     scored = with_answers(["docs", "sizes", "tokens", "contexts", "dishes"], **known()).applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
