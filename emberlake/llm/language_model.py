@@ -36,15 +36,18 @@ FOUND = "batch long, shard int, found binary"
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers from 0, compressed byte by byte of equal weight."""
-    planes = values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
-    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    """Whole numbers from 0, compressed byte by byte of equal weight, without the bytes that are zero in all."""
+    width = (int(values.max(initial=0)).bit_length() + 7) // 8
+    planes = values.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return len(values).to_bytes(7, "little") + bytes([width]) + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(data: bytes) -> np.ndarray:
-    size = int.from_bytes(data[:8], "little")
-    planes = np.frombuffer(pa.decompress(data[8:], 8 * size, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.int64).ravel()
+    size, width = int.from_bytes(data[:7], "little"), data[7]
+    out = np.zeros((size, 8), np.uint8)
+    if width:
+        out[:, :width] = np.frombuffer(pa.decompress(data[8:], width * size, "zstd", asbytes=True), np.uint8).reshape(width, size).T
+    return out.view(np.int64).ravel()
 
 
 def pack_keys(keys: np.ndarray) -> bytes:

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from emberlake.llm.language_model import DISCOUNT, STRENGTH, score_texts, seat
+from emberlake.llm.language_model import DISCOUNT, STRENGTH, pack, pack_keys, score_texts, seat, unpack, unpack_keys
 from tests.llm.corpus import documents, empty_documents, made_up_texts
 
 
@@ -148,3 +148,12 @@ def test_scores_are_close_to_seating_one_by_one(spark):
     docs = documents(spark, trained + texts).withColumn("trained", F.col("doc_id") < 80)
     found = [r.score for r in score_texts(docs, "trained", sweeps=4, number=8).where("doc_id >= 80").orderBy("doc_id").collect()]
     assert np.allclose(found, plain_scores(trained, texts), rtol=0.1, atol=0.1)
+
+
+def test_packed_numbers_come_back():
+    for values in ([], [0], [0, 0], [255], [256, 0, 3], [2**62, 1]):
+        assert unpack(pack(np.array(values, np.int64))).tolist() == values
+    keys = np.array([0, 5, 2**63 + 1, 2**64 - 1], np.uint64)
+    assert (unpack_keys(pack_keys(keys)) == keys).all()
+    assert unpack(pack(np.array([1.0, 0.0, 7.0]))).tolist() == [1, 0, 7]
+    assert unpack(pack(np.array([True, False]))).tolist() == [1, 0]
