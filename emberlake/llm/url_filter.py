@@ -8,6 +8,7 @@ shape, so a busy host costs one row per shape and task.
 
 from __future__ import annotations
 
+import itertools
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -45,39 +46,45 @@ def path_shape(path: Column) -> Column:
     return reduce(lambda p, s: F.regexp_replace(p, *s), steps, path)
 
 
-def path_templates(shapes: DataFrame, depth: int, min_branches: int, significance: float) -> DataFrame:
-    """Add ``template``: the shape's first ``depth`` segments, generalised, and ``**`` for the rest.
+def path_templates(shapes: DataFrame, min_branches: int, significance: float) -> DataFrame:
+    """Add ``template``: the shape's segments, generalised, and ``**`` for those below a settled node.
 
-    A node's branches become ``*`` if its pages spread as widely as over ``min_branches`` equal ones
-    (the inverse of the chance that two pages share a branch), however many pages there are. Otherwise labelled branches whose share of blocked pages lies within
-    ``significance`` standard errors of their parent's are merged into one branch, ``=``.
+    A node is settled once all or none of its pages are blocked; each level above costs a few small jobs.
+    Another node's branches become ``*`` if its pages spread as widely as over ``min_branches`` equal ones
+    (the inverse of the chance that two pages share a branch), however many pages there are. Otherwise
+    labelled branches whose share of blocked pages lies within ``significance`` standard errors of their
+    parent's are merged into one branch, ``=``.
     """
     checkpoint_root(shapes.sparkSession)
-    tree = shapes.withColumns({"template": F.lit(""), "parts": F.split("shape", "/")})
-    for level in range(1, depth + 1):
-        part = F.get("parts", F.lit(level))
-        tree = tree.withColumn("part", part).checkpoint()
-        sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "blocked")]
-        nodes = tree.where("part is not null").groupBy("host", "template", "part").agg(*sums)
-        parents = nodes.groupBy("host", "template").agg(
+    counts = ("pages", "labelled", "blocked")
+    tree = shapes.withColumns({"template": F.lit(""), "parts": F.split("shape", "/"), "depth": F.lit(0)}).checkpoint()
+    for level in itertools.count(1):
+        tree = tree.withColumn("part", F.get("parts", F.lit(level)))
+        nodes = tree.where("part is not null").groupBy("host", "template", "part").agg(
+            *(F.sum(c).alias(c) for c in counts))
+        mixed = nodes.groupBy("host", "template").agg(
             F.sum(F.col("pages").cast("double") ** 2).alias("squares"),
-            *(F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "blocked")))
+            *(F.sum(c).alias(f"all_{c}") for c in counts)).where("0 < all_blocked and all_blocked < all_pages")
         share = (F.col("all_blocked") + 1) / (F.col("all_labelled") + 2)
         apart = F.abs((F.col("blocked") + 1) / (F.col("labelled") + 2) - share)
         error = F.sqrt(share * (1 - share) / (F.col("labelled") + 2))
         step = (F.when(F.col("all_pages").cast("double") ** 2 >= min_branches * F.col("squares"), "*")
                 .when((F.col("labelled") > 0) & (apart <= significance * error), "=")
                 .otherwise(F.col("part")))
-        steps = nodes.join(parents, ["host", "template"]).select("host", "template", "part", step.alias("step"))
-        tree = (tree.join(steps, ["host", "template", "part"], "left")
-                .withColumn("template", F.when(F.col("step").isNull(), F.col("template"))
-                            .otherwise(F.concat_ws("/", "template", "step"))).drop("part", "step"))
-    deeper = F.size("parts") > depth + 1
+        steps = (nodes.join(mixed, ["host", "template"])
+                 .select("host", "template", "part", step.alias("step")).checkpoint())
+        if steps.isEmpty():
+            break
+        grown = F.col("step").isNotNull()
+        tree = tree.join(steps, ["host", "template", "part"], "left").withColumns({
+            "template": F.when(grown, F.concat_ws("/", "template", "step")).otherwise(F.col("template")),
+            "depth": F.when(grown, level).otherwise(F.col("depth"))}).drop("part", "step").checkpoint()
+    deeper = F.size("parts") > F.col("depth") + 1
     return tree.withColumn("template", F.when(deeper, F.concat("template", F.lit("/**")))
-                           .otherwise(F.col("template"))).drop("parts")
+                           .otherwise(F.col("template"))).drop("parts", "part", "depth")
 
 
-def judge(pages: DataFrame, rules: dict[str, str], depth: int = 3, min_branches: int = 20,
+def judge(pages: DataFrame, rules: dict[str, str], min_branches: int = 20,
           significance: float = 2.0, purity: float = 0.9, coverage: float = 0.5, page_id: str = "page_id",
           url: str = "url") -> DataFrame:
     """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``template`` and ``verdict``.
@@ -85,8 +92,9 @@ def judge(pages: DataFrame, rules: dict[str, str], depth: int = 3, min_branches:
     Pages that a rule fits get its verdict and label their template. Other pages are blocked where
     the smoothed share of blocked among labelled pages, (b + 1) / (n + 2), reaches ``purity`` in
     their template, so that a template without labels is allowed. Where a template has a ``*``, which
-    joins branches without regard to labels, at least ``coverage`` of its pages must be labelled. Null urls and urls without
-    ``://`` have an empty host and path. Repeated rows stay repeated.
+    joins branches without regard to labels, at least ``coverage`` of its pages must be labelled. Null
+    urls and urls without ``://`` have an empty host and path. Repeated rows stay repeated. An empty
+    table gives no rows.
     """
     host, path = host_and_path(F.col(url))
     known = (pages.select(F.col(page_id).alias("page_id"), host.alias("host"), path.alias("path"))
@@ -97,7 +105,7 @@ def judge(pages: DataFrame, rules: dict[str, str], depth: int = 3, min_branches:
     shapes = known.groupBy("host", "shape").agg(
         F.count("*").alias("pages"), F.count("label").alias("labelled"),
         F.count(F.when(F.col("label") == BLOCK, 1)).alias("blocked"))
-    templates = path_templates(shapes, depth, min_branches, significance).checkpoint()
+    templates = path_templates(shapes, min_branches, significance).checkpoint()
     known_enough = ~F.col("template").rlike(r"/\*(/|$)") | (F.col("n") >= coverage * F.col("all"))
     rejected = (templates.groupBy("host", "template")
                 .agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("b"), F.sum("pages").alias("all"))
