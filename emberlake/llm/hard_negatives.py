@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emberlake.llm.vector_regions import (BLOCK_ROWS, Best, Shape, distances, known_vectors, lifted, matrix, sample,
-                                          search_regions, shape)
+                                          search_regions, shape, spread_points)
 from emberlake.session import fresh_folder
 
 LEAF = 256
@@ -27,15 +27,6 @@ MOST_REGIONS = 64
 SAMPLE_ROWS = 4_096  # from which the top split points are chosen
 
 
-def spread_points(points: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` rows far from each other: each next one is the farthest from those before."""
-    chosen, away = [0], distances(points, points[:1])[:, 0]
-    while len(chosen) < count and away.max() > 0:
-        chosen.append(int(away.argmax()))
-        away = np.minimum(away, distances(points, points[chosen[-1:]])[:, 0])
-    return points[chosen]
-
-
 @dataclass
 class Node:
     """``rows`` are set in leaves only; ``near[i, j]`` and ``far[i, j]`` are the least and largest

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from emberlake.llm import (approximate_neighbours, decontamination, hard_negatives, language_id, language_model,
                            lexical_search, line_dedup, near_duplicates, nearest_vectors, packing, repeated_passages,
                            token_counts, url_filter)
+from emberlake.llm.vector_regions import usable
 
 TOKENIZER_DIR = "TOKENIZER_DIR"
 # Sites whose pages are wanted or not, by language folder.
@@ -38,7 +39,7 @@ def whole_numbers(vector: str) -> Column:
 
 def closest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five closest embeddings of every fiftieth one, compared as whole numbers of 1/256."""
-    rows = table(spark, tables_dir, "embeddings").where(nearest_vectors.usable(F.col("embedding")))
+    rows = table(spark, tables_dir, "embeddings").where(usable(F.col("embedding")))
     scaled = rows.select("vec_id", whole_numbers("embedding").alias("embedding"))
     best = nearest_vectors.top_k(scaled, scaled.where(F.col("vec_id") % 50 == 0))
     return best.withColumn("score", F.col("score").cast("long"))
@@ -115,7 +116,7 @@ def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hard negatives of every fiftieth embedding; every seventh row has its label moved on by one."""
-    rows = table(spark, tables_dir, "embeddings").where(nearest_vectors.usable(F.col("embedding")))
+    rows = table(spark, tables_dir, "embeddings").where(usable(F.col("embedding")))
     label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     rows = rows.select("vec_id", whole_numbers("embedding").alias("embedding"), label.alias("label"))
     found = hard_negatives.hard_negatives(rows, F.col("vec_id") % 50 == 0)

@@ -1,6 +1,6 @@
 import numpy as np
 
-from emberlake.llm.nearest_vectors import top_k
+from emberlake.llm.nearest_vectors import DualSearch, cover_tree, top_k
 
 
 def test_same_answers_as_scoring_everything(spark):
@@ -25,3 +25,31 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<double>")
     one = spark.createDataFrame([(1, [1.0])], "vec_id long, embedding array<double>")
     assert top_k(empty, empty).collect() == top_k(one, one).collect() == top_k(empty, one).collect() == []
+
+
+def levels(node):
+    return 1 + max(map(levels, node.children), default=0)
+
+
+def test_nodes_cover_their_points():
+    points = np.random.default_rng(1).normal(size=(5000, 16))
+    nodes = [cover_tree(points)]
+    assert levels(nodes[0]) > 2
+    while nodes:
+        node = nodes.pop()
+        assert np.linalg.norm(points[node.rows] - node.centre, axis=1).max() <= node.radius
+        if node.children:
+            assert sorted(np.concatenate([c.rows for c in node.children])) == sorted(node.rows)
+        nodes += node.children
+
+
+def test_clustered_vectors_are_mostly_skipped():
+    pick = np.random.default_rng(2)
+    centres = pick.integers(-200, 200, (40, 12))
+    data = (centres[np.arange(8000) % 40] + pick.integers(-9, 9, (8000, 12))).astype(float)
+    queries, ids = data[::20], np.arange(8000)
+    search = DualSearch(queries, ids[::20], np.full(len(queries), -np.inf), data, ids, 5)
+    assert search.compared < 0.3 * len(queries) * len(data)
+    scores = queries @ data.T
+    scores[np.arange(len(queries)), ids[::20]] = -np.inf
+    assert (search.best.scores == -np.sort(-scores, axis=1)[:, :5]).all()
