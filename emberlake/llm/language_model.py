@@ -176,7 +176,7 @@ def seat(customers: np.ndarray, odds: Callable[[np.ndarray, np.ndarray], np.ndar
             tables[rows] = np.clip(np.rint(1 + mean + np.sqrt(mean) * normal), 1, customers[rows])
             rows = rows[mean < MOST / 4]
         t = np.arange(1, min(n, MOST) + 1)
-        for part in np.array_split(rows, len(rows) * len(t) // 4_000_000 + 1):
+        for part in np.array_split(rows, len(rows) * len(t) // 250_000 + 1):
             opened = np.log(odds(given[:, part, None], t[:-1].astype(float)))
             weight = arrangements()[n, t] + np.pad(np.cumsum(opened, axis=1), ((0, 0), (1, 0)))
             share = np.cumsum(np.exp(weight - weight.max(axis=1, keepdims=True)), axis=1)
