@@ -99,13 +99,14 @@ class CuckooFilter:
 @dataclass
 class LineIndex:
     """Tables of an index: ``references`` (key, doc_id), ``counts`` (key, n, first, last document)
-    and ``filters`` (shard, cells) for each of ``shards`` parts of the keys. Each change writes new
-    tables to the shared folder."""
+    and ``filters`` (shard, cells) for each of ``shards`` parts of the keys, sized for ``room`` shared
+    lines in all. Each change writes new tables to the shared folder."""
 
     references: DataFrame
     counts: DataFrame
     filters: DataFrame
     shards: int = SHARDS
+    room: int = 0
 
 
 def shard(shards: int) -> Column:
@@ -142,14 +143,14 @@ def _counted(references: DataFrame) -> DataFrame:
 
 def _changed(index: LineIndex, references: DataFrame, counts: DataFrame) -> LineIndex:
     """The index with new tables, and with filters from which the lines that ceased to be shared
-    were taken out and into which those that became shared went. Filters that would grow too large
-    are built anew, in larger number."""
+    were taken out and into which those that became shared went. Filters are built anew once
+    there are half as many lines again as they were sized for, and in larger number if they would grow too large."""
     shards, keys = index.shards, shared(counts).count()
     while keys > SHARD_KEYS * shards:
         shards *= 2
-    before, filters = index.counts, index.filters
-    if shards > index.shards:
-        before, filters = before.limit(0), filters.limit(0)
+    before, filters, room = index.counts, index.filters, index.room or keys
+    if shards > index.shards or keys > 1.5 * room:
+        before, filters, room = before.limit(0), filters.limit(0), keys
     changes = shared(counts).join(shared(before), "key", "left_anti").withColumn("added", F.lit(True)).union(
         shared(before).join(shared(counts), "key", "left_anti").withColumn("added", F.lit(False)))
 
@@ -162,7 +163,7 @@ def _changed(index: LineIndex, references: DataFrame, counts: DataFrame) -> Line
 
     filters = filters.groupBy("shard").cogroup(changes.withColumn("shard", shard(shards)).groupBy("shard")).applyInPandas(
         change, "shard int, cells binary")
-    return LineIndex(references, counts, _written(filters, "filters"), shards)
+    return LineIndex(references, counts, _written(filters, "filters"), shards, room)
 
 
 def empty_index(spark: SparkSession, id_type: str = "long") -> LineIndex:

@@ -63,6 +63,17 @@ def test_a_growing_index_gets_more_filters(spark, monkeypatch):
     assert rows(drop_repeated_lines(docs, index)) == brute_force(dict(enumerate(texts)))
 
 
+def test_filters_keep_working_as_the_index_grows(spark):
+    texts = ["\n".join(f"shared line number {i}" for i in range(n)) for n in (100, 100, 12_000, 12_000)]
+    docs = documents(spark, texts)
+    index = add_documents(empty_index(spark), docs.where("doc_id < 2"))
+    index = add_documents(index, docs.where("doc_id >= 2"))
+    filters = [CuckooFilter(np.frombuffer(r.cells, np.uint16).reshape(-1, 4)) for r in index.filters.collect()]
+    unknown = [np.random.default_rng(i).bytes(16) for i in range(500)]
+    assert len(filters) == 64 and all(f.contains(unknown).mean() < 0.1 for f in filters)
+    assert rows(drop_repeated_lines(docs, index)) == brute_force(dict(enumerate(texts)))
+
+
 def test_filter_forgets_removed_keys():
     keys = [np.random.default_rng(i).bytes(16) for i in range(3000)]
     cells = CuckooFilter.sized(2000)
