@@ -6,11 +6,21 @@ or empty values as ``__HIVE_DEFAULT_PARTITION__``. These expressions undo that.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The folder value Spark writes for a null or empty partition value.
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The characters that Spark escapes in a folder's name.
+ESCAPED = re.compile(r"""[\x01-\x1F\x7F"#%'*/:=?\\{\[\]^]""")
+
+
+def partition_segment(name: str, value: object) -> str:
+    """The folder ``name=value`` as Spark names it; null and empty text give the default-partition marker."""
+    text = "" if value is None else str(value)
+    return f"{name}={ESCAPED.sub(lambda found: f'%{ord(found[0]):02X}', text) or DEFAULT_PARTITION}"
 
 
 def percent_decode(text: Column) -> Column:

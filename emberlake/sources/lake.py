@@ -12,17 +12,26 @@ is the staging folder removed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
+import os
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.dates import format_day
+from emberlake.functions.paths import partition_segment, segment_text, segment_value
 from emberlake.sources.schema import DAY_COLUMN, stored_schema
 
 DEFAULT_PARTITION_BY = (DAY_COLUMN,)
 DAY_FOLDER_PARTITIONS = ("incident_date", "neighborhood_district", "battalion")
 DEFAULT_SORT_BY = ("neighborhood_district", "battalion", "id")
+# Day-folder files with fewer rows are stored plain: setting up dictionaries and codecs takes longer than their rows.
+PACKED_ROWS = 100
 
 
 def _jvm_path(spark: SparkSession, path: str):
@@ -179,25 +188,64 @@ def write_day_folder(df: DataFrame, root: str, day) -> None:
                 sort_by=("id",))
 
 
+def _write_leaf_files(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that writes its sorted rows as one file per day folder and batch, and returns their count.
+
+    A file gets its name once it is complete, and the same one whenever the task runs again.
+    """
+    keys = (DAY_COLUMN, *DAY_FOLDER_PARTITIONS)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, rows = TaskContext.get(), 0
+        for number, batch in enumerate(batches):
+            name, start = f"part-{task.partitionId():05d}-{number:05d}", 0
+            data = pa.Table.from_batches([batch]).drop_columns(list(keys))
+            ends = {end for key in keys for end in pc.run_end_encode(batch.column(key)).run_ends.to_pylist()}
+            for end in sorted(ends):
+                day, *values = (batch.column(key)[start].as_py() for key in keys)
+                leaf = "/".join([folder, str(day), *map(partition_segment, DAY_FOLDER_PARTITIONS, values)])
+                os.makedirs(leaf, exist_ok=True)
+                unfinished, packed = f"{leaf}/_{name}.{task.taskAttemptId()}", end - start >= PACKED_ROWS
+                pq.write_table(data.slice(start, end - start), unfinished, store_schema=False, use_dictionary=packed,
+                               write_statistics=packed, compression="snappy" if packed else "none")
+                os.replace(unfinished, f"{leaf}/{name}.parquet")
+                start = end
+            rows += batch.num_rows
+        yield pa.RecordBatch.from_pydict({"rows": [rows]})
+    return write
+
+
 def write_day_folders(df: DataFrame, root: str) -> None:
     """Write every day of ``df`` in the layout that ``read_day_folders`` reads, in one job.
 
-    Spark names folders ``incident_day=<day>``; each is renamed to the bare day once all are written.
     ``root`` must not exist yet, so that nothing is replaced. The layout has a folder for almost every row,
-    and making files takes most of the time, so the work is dealt to as many tasks as the session shuffles to.
+    and making files takes most of the time, so the work is dealt to as many tasks as the session shuffles to,
+    in ranges that end in the id: a day or district with many rows is spread over several tasks.
+
+    On a file system of the machine, such as a shared mount, Hadoop starts two processes for each file to set
+    its permissions. There the tasks write their files with Arrow, and the finished folder is renamed to ``root``.
+    On other stores Spark writes folders named ``incident_day=<day>``, which are then renamed to the bare day.
     """
-    spark = df.sparkSession
+    spark, root = df.sparkSession, root.rstrip("/")
     fs, path = _jvm_path(spark, root)
     if fs.exists(path):
         raise FileExistsError(root)
-    staged = f"{root.rstrip('/')}/_staged"
     keys, tasks = (DAY_COLUMN, *DAY_FOLDER_PARTITIONS), int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.where(F.col(DAY_COLUMN).isNotNull()).repartition(tasks, *keys).sortWithinPartitions(*keys, "id")
+    rows = (df.where(F.col(DAY_COLUMN).isNotNull()).repartitionByRange(tasks, *keys, "id")
+            .sortWithinPartitions(*keys, "id"))
+    if fs.getUri().getScheme() == "file":
+        staged = _jvm_path(spark, f"{root}-staged-{uuid.uuid4().hex}")[1]
+        fs.mkdirs(staged)
+        rows.mapInArrow(_write_leaf_files(staged.toUri().getPath()), "rows long").agg(F.sum("rows")).collect()
+        if not fs.rename(staged, path):
+            raise FileExistsError(root)
+        return
+    staged = f"{root}/_staged"
     rows.write.partitionBy(*keys).parquet(staged)
     for found in fs.listStatus(_jvm_path(spark, staged)[1]):
         name = found.getPath().getName()
         if name.startswith(f"{DAY_COLUMN}="):
-            fs.rename(found.getPath(), _jvm_path(spark, f"{root.rstrip('/')}/{name.partition('=')[2]}")[1])
+            fs.rename(found.getPath(), _jvm_path(spark, f"{root}/{name.partition('=')[2]}")[1])
     remove_own_folder(spark, staged)
 
 
@@ -206,9 +254,9 @@ def read_day_folders(spark: SparkSession, root: str, schema=None) -> DataFrame:
 
     Bare day folders break partition discovery, so files are listed recursively and the
     partition values are restored from each file's path, decoded, with the default-partition
-    marker as null.
+    marker as null. Spark plans a task for every few files, however small; they are joined into as many
+    tasks as the session shuffles to.
     """
-    from emberlake.functions.paths import segment_text, segment_value
     from emberlake.sources.schema import typed_schema
 
     typed = schema or typed_schema()
@@ -217,7 +265,8 @@ def read_day_folders(spark: SparkSession, root: str, schema=None) -> DataFrame:
     if not path_exists(spark, root):
         return spark.createDataFrame([], typed)
     raw = (spark.read.schema(file_schema).option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", "*.parquet").parquet(root))
+           .option("pathGlobFilter", "*.parquet").parquet(root)
+           .coalesce(int(spark.conf.get("spark.sql.shuffle.partitions"))))
     # The metadata path is URI-escaped on top of Spark's own folder escaping.
     path = F.expr("try_url_decode(replace(_metadata.file_path, '+', '%2B'))")
     found = raw.select("*", *[segment_text(path, c).alias(c) for c in in_path])

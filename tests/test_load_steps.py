@@ -10,6 +10,7 @@ from emberlake.plans import load_steps
 from emberlake.plans.tables import source_rows, stored_rows
 from emberlake.sources.lake import read_day_folders, write_day_folders
 from emberlake.sources.schema import FIELD_NAMES, stored_schema
+from tests.rows import raw_frame, record
 
 
 @pytest.mark.parametrize("offset, limit", [(0, 7), (95, 10), (190, 50), (300, 5), (0, 500)])
@@ -99,3 +100,23 @@ def test_every_day_in_its_own_folder(spark, tables, scratch):
     assert Counter(map(str, read_day_folders(spark, str(root)).collect())) == Counter(map(str, source.drop("incident_day").collect()))
     with pytest.raises(FileExistsError):
         write_day_folders(source, str(root))
+
+
+def test_day_folders_are_the_same_on_any_store_and_read_in_few_tasks(spark, scratch):
+    # Districts made up for the test, with characters that folder names escape.
+    districts = ["Harbor/East", "A+B=C", "100%", "O'Hara #2", "Élan [b]", "", None] * 20
+    source = diff.source_side(raw_frame(spark, [record(f"r{i}", f"2023-11-{1 + i % 9:02d}", d) for i, d in enumerate(districts)]))
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.days.link./in", f"file://{scratch}")
+    write_day_folders(source, f"{scratch}/local")
+    write_day_folders(source, "viewfs://days/in/other")
+
+    def folders(name):
+        return {str(p.parent.relative_to(scratch / name)) for p in (scratch / name).rglob("*.parquet")}
+
+    assert len(folders("local")) == 54 and folders("local") == folders("other")
+    want = Counter(map(str, source.drop("incident_day").collect()))
+    for root in (f"{scratch}/local", "viewfs://days/in/other"):
+        copy = read_day_folders(spark, root)
+        assert Counter(map(str, copy.collect())) == want
+        assert copy.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
