@@ -55,23 +55,28 @@ def row_diff(source: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def changed_columns(source: DataFrame, stored: DataFrame) -> DataFrame:
-    """For ids with one distinct source row and one different stored row: the fields that differ."""
-    changed = tagged_groups(source, stored, "id").groupBy("id").agg(
+    """For ids with one distinct source row and one different stored row: the fields that differ.
+
+    Digests tell which ids these are. Whole rows are shuffled once, as a JSON list of their values, which packs
+    better than 62 columns; finding the ids' rows, folding their repeats and comparing them all happen where they land.
+    """
+    # A struct is never null, so rows without an id meet as well.
+    key = F.struct("id").alias("key")
+    changed = tagged_groups(source.withColumn("key", key), stored.withColumn("key", key), "key").groupBy("key").agg(
         F.count(F.when(F.col("src") > 0, 1)).alias("source_versions"),
         F.count(F.when(F.col("dst") > 0, 1)).alias("stored_versions"),
         F.count(F.when((F.col("src") > 0) & (F.col("dst") > 0), 1)).alias("shared")).where(
-        "source_versions = 1 AND stored_versions = 1 AND shared = 0").select(F.col("id").alias("changed_id"))
-
-    def version(rows: DataFrame, name: str) -> DataFrame:
-        """The full row of each changed id; its repeats are equal."""
-        found = rows.join(changed, F.col("id").eqNullSafe(F.col("changed_id")), "left_semi")
-        return found.dropDuplicates(["id"]).select(F.col("id").alias(f"{name}_id"), F.struct(*FIELD_NAMES).alias(name))
-
-    pairs = version(source, "a").join(version(stored, "b"), F.col("a_id").eqNullSafe(F.col("b_id")))
+        "source_versions = 1 AND stored_versions = 1 AND shared = 0").select("key")
+    values = F.array(*[F.to_json(c) if c == "point" else F.col(c).cast("string") for c in FIELD_NAMES])
+    text, none = F.to_json(values), F.lit(None).cast("string")
+    rows = (source.select(key, text.alias("a"), none.alias("b"))
+            .unionByName(stored.select(key, none.alias("a"), text.alias("b"))))
+    pairs = rows.join(changed, "key", "left_semi").groupBy("key").agg(
+        *(F.from_json(F.first(side, ignorenulls=True), "array<string>").alias(side) for side in ("a", "b")))
     differing = F.array(*[
-        F.when(~F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")), F.lit(c)) for c in FIELD_NAMES
+        F.when(~F.col("a")[i].eqNullSafe(F.col("b")[i]), F.lit(c)) for i, c in enumerate(FIELD_NAMES)
     ])
-    return pairs.select(F.col("a_id").alias("id"), F.explode(F.filter(differing, lambda v: v.isNotNull())).alias("column_name"))
+    return pairs.select("key.id", F.explode(F.filter(differing, lambda v: v.isNotNull())).alias("column_name"))
 
 
 def report_changes(source: DataFrame, stored: DataFrame) -> DataFrame:
